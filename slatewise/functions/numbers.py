@@ -17,9 +17,9 @@ def to_number(c: Column | str, type_name: str = "double") -> Column:
     """
     c = _c(c)
     if type_name in ("double", "float"):
-        return F.try_cast(F.trim(c), type_name)
-    as_double = F.try_cast(F.trim(c), "double")
-    return F.when(as_double == F.floor(as_double), F.try_cast(as_double, type_name))
+        return F.trim(c).try_cast(type_name)
+    as_double = F.trim(c).try_cast("double")
+    return F.when(as_double == F.floor(as_double), as_double.try_cast(type_name))
 
 
 def points_per_thousand(points: Column | str, salary: Column | str) -> Column:

@@ -42,7 +42,7 @@ def strip_player_id(c: Column | str) -> Column:
 
 def slot_dk_id(c: Column | str) -> Column:
     """The integer inside the final parenthesis of a lineup slot value."""
-    return F.try_cast(F.regexp_extract(_c(c), r"\((\d+)\)\s*$", 1), "bigint")
+    return F.regexp_extract(_c(c), r"\((\d+)\)\s*$", 1).try_cast("bigint")
 
 
 def file_stem(c: Column | str) -> Column:
