@@ -160,3 +160,6 @@ daily AS (
 SELECT *, CAST(salary_max - lag(salary_max) OVER (PARTITION BY name ORDER BY game_date) AS INTEGER)
           AS salary_change
 FROM daily"""
+
+MONEY_LINE_REFRESH_SQL = (f"WITH {MONEY_LINES_CTE}\nSELECT result_id, game_date, slate_id, slate_type, "
+                          "gpp_avg, cash_avg, has_summary FROM money_lines")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -33,14 +34,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Streaming checkpoints, lineage cuts and job-owned tables live under it, so
-    they survive the loss of any executor.  A session without the setting is a
-    configuration error: the jobs never fall back to a machine-local folder.
+    they survive the loss of any executor.  On a cluster the setting is
+    required.  Only a single-machine (``local``) session without it gets a
+    fresh folder of its own, recorded in the session for later calls.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        root = "file://" + tempfile.mkdtemp(prefix="slatewise-")
+        spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
 

@@ -1,0 +1,48 @@
+"""Keep lineup exposure current while contest entries stream in.
+
+Each micro-batch's entries are resolved to their contest's game day, merged
+into an entries table partitioned by game day (an entry delivered again
+keeps one row), and the exposure of every touched game day is recomputed
+from that table and replaces the day.  Both writes are deterministic
+functions of the stored entries, so a replayed batch leaves the same tables.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from slatewise.operators import entries as en
+from slatewise.session import ensure_rdd_checkpoint_dir
+from slatewise.streaming.common import read_table, replace_partitions, table_exists
+
+
+def start_entry_exposure(spark: SparkSession, entries: DataFrame, directory: DataFrame, folder: str,
+                         available_now: bool = True, processing_time: str | None = None):
+    store, exposure_path = f"{folder}/entries", f"{folder}/exposure"
+    cols = ["entry_id", "entrant", *en.SLOT_COLUMNS, "game_date"]
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        new = en.entries_with_contest(batch, directory).select(*cols)
+        if table_exists(spark, store):
+            days = new.select("game_date").distinct()
+            old = read_table(spark, store).select(*cols).join(days, "game_date", "left_semi")
+            new = old.unionByName(new)
+        merged = new.dropDuplicates(["entry_id"])
+        ensure_rdd_checkpoint_dir(spark)
+        merged = merged.checkpoint(eager=True)
+        replace_partitions(merged, store, ["game_date"])
+        replace_partitions(en.exposure_from_entries(merged), exposure_path, ["game_date"])
+
+    writer = (entries.writeStream.foreachBatch(merge)
+              .option("checkpointLocation", f"{folder}/checkpoint"))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
+        processingTime=processing_time or "1 minute")
+    return writer.start()
+
+
+def read_exposure(spark: SparkSession, folder: str) -> DataFrame | None:
+    path = f"{folder}/exposure"
+    if not table_exists(spark, path):
+        return None
+    return read_table(spark, path).select(*en.EXPOSURE_COLUMNS)

@@ -1,0 +1,69 @@
+"""Keep the scored game log current as box-score lines arrive.
+
+Lines, late lines and stat corrections stream in at any lateness.  A
+streaming aggregation keeps, per (player_id, game_id), the line that wins
+(greatest fetched_at, then the tie order of the batch job); its state holds
+one line per player-game, a size set by the league's schedule rather than
+by the volume of deliveries.  Each micro-batch carries only the keys whose
+winner changed, and those rows are merged into the game-log table by
+(player_id, game_id), rewriting only the (season, season_type, game_date)
+partitions they touch.  A repeated line changes no winner, so it writes
+nothing new.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from slatewise.functions.timefmt import parse_game_date
+from slatewise.operators import gamelog as gl
+from slatewise.streaming.common import merge_by_key, read_table, table_exists
+
+PARTITIONS = ("season", "season_type", "game_date")
+KEYS = ("player_id", "game_id")
+
+
+def _scored(lines: DataFrame, names: DataFrame) -> DataFrame:
+    scored = gl.score_lines(lines.withColumn("game_date", parse_game_date("game_date"))
+                            .withColumnRenamed("min", "minutes"))
+    return scored.join(names, ["season", "player_id"], "left")
+
+
+def table_schema(spark: SparkSession, box_schema: StructType, roster: DataFrame) -> StructType:
+    """Stored columns: the game log plus the raw winner's fetched_at."""
+    empty = spark.createDataFrame([], box_schema)
+    names = gl.roster_names(roster).select("season", "player_id", "name")
+    return _stored(_scored(gl.current_lines(empty), names)).schema
+
+
+def _stored(scored: DataFrame) -> DataFrame:
+    cols = [c for c in gl.GAME_LOG_COLUMNS if c not in PARTITIONS] + ["fetched_at", *PARTITIONS]
+    return scored.select(*cols)
+
+
+def start_game_log_upsert(spark: SparkSession, lines: DataFrame, roster: DataFrame, table: str,
+                          checkpoint: str, available_now: bool = True, processing_time: str | None = None):
+    """Start the streaming merge of box-score ``lines`` into the game-log ``table``."""
+    names = gl.roster_names(roster).select("season", "player_id", "name")
+    winners = gl.current_lines(lines)
+    schema = _stored(_scored(gl.current_lines(spark.createDataFrame([], lines.schema)), names)).schema
+
+    def merge(changed: DataFrame, batch_id: int) -> None:
+        rows = _stored(_scored(changed, names))
+        merge_by_key(spark, rows, table, PARTITIONS, KEYS, schema)
+
+    writer = (winners.writeStream.outputMode("update").foreachBatch(merge)
+              .option("checkpointLocation", checkpoint))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
+        processingTime=processing_time or "12 hours")
+    return writer.start()
+
+
+def read_game_log(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
+    """The current game log: stored rows with a parsed date and a rostered player."""
+    if not table_exists(spark, table):
+        return spark.createDataFrame([], schema).select(*gl.GAME_LOG_COLUMNS)
+    rows = read_table(spark, table, schema)
+    return rows.where(F.col("name").isNotNull() & F.col("game_date").isNotNull()).select(*gl.GAME_LOG_COLUMNS)

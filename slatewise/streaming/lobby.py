@@ -1,0 +1,76 @@
+"""Keep the day's contests, slates and draftables current from lobby snapshots.
+
+Snapshots land every 12 hours, some late and out of order.  A streaming
+aggregation keeps, per game day, the winning snapshot (greatest snapshot_ts,
+then snapshot_id) with its contents; its state is one snapshot per game day.
+When a micro-batch changes a day's winner, the three tables are rewritten
+for exactly that day from the winner, so withdrawn contests disappear and an
+older snapshot landing late never replaces a newer one.  Every rewritten
+day also gets one marker row (NULL id), so a winner without rows still
+replaces the day.  Snapshots without slates or contests are appended to a
+rejects table by a second query on the same stream.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from slatewise.operators import lobby as lb
+from slatewise.sources import sheets as sh
+from slatewise.streaming.common import replace_partitions, table_exists
+
+
+def _trigger(writer, available_now: bool, processing_time: str | None):
+    return writer.trigger(availableNow=True) if available_now else writer.trigger(
+        processingTime=processing_time or "12 hours")
+
+
+def _with_marker(rows: DataFrame, days: DataFrame, id_col: str) -> DataFrame:
+    marker = days.select("game_date")
+    for c in rows.columns:
+        if c != "game_date":
+            marker = marker.withColumn(c, F.lit(None).cast(rows.schema[c].dataType))
+    return rows.unionByName(marker.select(*rows.columns))
+
+
+def start_lobby_refresh(spark: SparkSession, snapshots: DataFrame, sheets: DataFrame, folder: str,
+                        available_now: bool = True, processing_time: str | None = None):
+    """Start the refresh; returns the (winners, rejects) streaming queries."""
+    with_day = snapshots.withColumn("game_date", lb.lobby_game_day("groups"))
+    winners = (with_day.where(F.col("game_date").isNotNull())
+               .groupBy("game_date")
+               .agg(F.max(F.struct("snapshot_ts", "snapshot_id", "landed_at", "contests", "groups")).alias("w")))
+    latest_sheets = sh.parse_draftable_sheets(sh.latest_sheets(sheets))
+
+    def write_day(changed: DataFrame, batch_id: int) -> None:
+        snaps = changed.select("w.snapshot_id", "w.snapshot_ts", "w.landed_at", "w.contests", "w.groups")
+        days = changed.select("game_date")
+        contests = _with_marker(lb.lobby_contests(snaps), days, "contest_id")
+        slates = lb.lobby_slates(snaps)
+        draftables = latest_sheets.join(slates.select("slate_id", "game_date", "snapshot_ts"), "slate_id")
+        replace_partitions(contests, f"{folder}/contests", ["game_date"])
+        replace_partitions(_with_marker(slates, days, "slate_id"), f"{folder}/slates", ["game_date"])
+        replace_partitions(_with_marker(draftables, days, "dk_id"), f"{folder}/draftables", ["game_date"])
+
+    main = _trigger(winners.writeStream.outputMode("update").foreachBatch(write_day)
+                    .option("checkpointLocation", f"{folder}/checkpoints/winners"),
+                    available_now, processing_time).start()
+    rejects = (with_day.where((F.size("contests") == 0) | (F.size("groups") == 0))
+               .select(F.lit("lobby_snapshots").alias("feed"),
+                       F.col("snapshot_id").cast("string").alias("record_key"), "game_date",
+                       F.lit("empty_lobby").alias("reason")))
+    side = _trigger(rejects.writeStream.format("parquet").outputMode("append")
+                    .option("path", f"{folder}/rejects")
+                    .option("checkpointLocation", f"{folder}/checkpoints/rejects"),
+                    available_now, processing_time).start()
+    return main, side
+
+
+def read_contests(spark: SparkSession, folder: str) -> DataFrame:
+    """Contests of each game day's winning snapshot."""
+    path = f"{folder}/contests"
+    if not table_exists(spark, path):
+        return None
+    return (spark.read.parquet(path).where(F.col("contest_id").isNotNull())
+            .select(*lb.CONTEST_COLUMNS))

@@ -1,0 +1,69 @@
+"""Keep the money-line table current as result slates and summaries stream in.
+
+Both feeds are read as streams and unioned into one stream keyed by the
+slate document id.  A streaming aggregation keeps, per id, the slate's
+fields and its latest valid summary, whichever arrives first; each
+micro-batch carries the ids that changed, and their rows replace the old
+ones in the money-line table, rewriting only the game dates they touch.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from slatewise.functions.codes import BASKETBALL_CODE, slate_type_name
+from slatewise.operators.money_lines import SUMMARY_SCHEMA
+from slatewise.streaming.common import merge_by_key, read_table, table_exists
+
+COLUMNS = ("result_id", "game_date", "slate_id", "slate_type", "gpp_avg", "cash_avg", "has_summary")
+SLATE_FIELDS = ("feed_date", "siteSlateId", "slateType", "gameCount", "start")
+
+
+def keyed_updates(slates: DataFrame, summaries: DataFrame) -> DataFrame:
+    """Both feeds as one stream of (id, slate struct or NULL, summary struct or NULL)."""
+    slate_rows = (slates.where(F.col("sport") == BASKETBALL_CODE)
+                  .select(F.col("_id").alias("id"), F.struct(*SLATE_FIELDS).alias("slate"),
+                          F.lit(None).cast("struct<fetched_at:timestamp,gpp:double,cash:double>").alias("summary")))
+    parsed = F.from_json("body", SUMMARY_SCHEMA)
+    summary_rows = (summaries.where(F.json_object_keys("body").isNotNull())
+                    .select(F.col("summary_id").alias("id"),
+                            F.lit(None).cast(slate_rows.schema["slate"].dataType).alias("slate"),
+                            F.struct("fetched_at", parsed["gppAverage"].alias("gpp"),
+                                     parsed["cashAverage"].alias("cash")).alias("summary")))
+    return slate_rows.unionByName(summary_rows)
+
+
+def money_line_rows(state: DataFrame) -> DataFrame:
+    """Money-line rows of ids whose slate has arrived."""
+    has = F.col("summary").isNotNull()
+    return state.where(F.col("slate").isNotNull()).select(
+        F.col("id").alias("result_id"), F.col("slate.feed_date").alias("game_date"),
+        F.col("slate.siteSlateId").alias("slate_id"), slate_type_name("slate.slateType").alias("slate_type"),
+        F.when(has, F.coalesce("summary.gpp", F.lit(0.0))).otherwise(F.lit(0.0)).alias("gpp_avg"),
+        F.when(has, F.coalesce("summary.cash", F.lit(0.0))).otherwise(F.lit(0.0)).alias("cash_avg"),
+        has.alias("has_summary"))
+
+
+def start_money_line_refresh(spark: SparkSession, slates: DataFrame, summaries: DataFrame, folder: str,
+                             available_now: bool = True, processing_time: str | None = None):
+    updates = keyed_updates(slates, summaries)
+    state = updates.groupBy("id").agg(F.max("slate").alias("slate"), F.max("summary").alias("summary"))
+    table = f"{folder}/money_lines"
+
+    def merge(changed: DataFrame, batch_id: int) -> None:
+        rows = money_line_rows(changed)
+        merge_by_key(spark, rows, table, ["game_date"], ["result_id"], rows.schema)
+
+    writer = (state.writeStream.outputMode("update").foreachBatch(merge)
+              .option("checkpointLocation", f"{folder}/checkpoint"))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
+        processingTime=processing_time or "12 hours")
+    return writer.start()
+
+
+def read_money_lines(spark: SparkSession, folder: str) -> DataFrame | None:
+    table = f"{folder}/money_lines"
+    if not table_exists(spark, table):
+        return None
+    return read_table(spark, table).select(*COLUMNS)
