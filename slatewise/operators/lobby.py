@@ -122,6 +122,12 @@ def winning_snapshots(lobby: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
     return snaps.groupBy("game_date").agg(best).select("game_date", "w.snapshot_ts", "w.snapshot_id")
 
 
+def latest_day_contests(lobby: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
+    """Contests of each game day's winning snapshot (the batch form of the lobby refresh)."""
+    win = winning_snapshots(lobby, tz).select("game_date", "snapshot_id")
+    return lobby_contests(lobby, tz).join(win, ["game_date", "snapshot_id"], "left_semi")
+
+
 def empty_lobbies(lobby: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
     """Snapshots without contests or without slates."""
     snaps = with_game_day(lobby, tz)

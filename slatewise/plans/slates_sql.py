@@ -163,3 +163,13 @@ FROM daily"""
 
 MONEY_LINE_REFRESH_SQL = (f"WITH {MONEY_LINES_CTE}\nSELECT result_id, game_date, slate_id, slate_type, "
                           "gpp_avg, cash_avg, has_summary FROM money_lines")
+
+LOBBY_REFRESH_SQL = f"""WITH {LOBBY_SLATES_CTE},
+win AS (
+  SELECT game_date, snapshot_id FROM (
+    SELECT game_date, snapshot_id,
+           row_number() OVER (PARTITION BY game_date ORDER BY snapshot_ts DESC, snapshot_id DESC) AS rn
+    FROM gd WHERE game_date IS NOT NULL) WHERE rn = 1
+)
+SELECT c.* EXCLUDE (starts_at) FROM lobby_contests c JOIN win w
+  ON w.game_date = c.game_date AND w.snapshot_id = c.snapshot_id"""
