@@ -7,7 +7,7 @@ NULL instead of NaN or infinity.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ACCURACY_METRICS = ("rmse", "nrmse", "mae", "nmae", "total_ratio", "coverage", "r2")
@@ -47,17 +47,28 @@ def r_squared(p, a) -> Column:
     return F.lit(1.0) - F.try_divide(sse(p, a), tss(a))
 
 
+RESULTS_PER_DAY = "_results"
+
+
+def with_results_per_day(results: DataFrame) -> DataFrame:
+    """Adds the number of result rows of each date, so the coverage denominator
+    travels with the matched rows instead of needing a second pass."""
+    return results.withColumn(RESULTS_PER_DAY, F.count(F.lit(1)).over(Window.partitionBy("game_date")))
+
+
 def match_projections(projections: DataFrame, results: DataFrame) -> DataFrame:
     """Pair each projection with the actual score on (game_date, name); all pairings count."""
+    extra = [RESULTS_PER_DAY] if RESULTS_PER_DAY in results.columns else []
     return (projections.select("model", "game_date", "name", "proj")
-            .join(results.select("game_date", "name", "dkp", "salary"), ["game_date", "name"])
-            .select("model", "game_date", "name", "proj", "dkp", "salary"))
+            .join(results.select("game_date", "name", "dkp", "salary", *extra), ["game_date", "name"])
+            .select("model", "game_date", "name", "proj", "dkp", "salary", *extra))
 
 
-def daily_accuracy(matched: DataFrame, results: DataFrame) -> DataFrame:
+def daily_accuracy(matched: DataFrame, results: DataFrame | None = None) -> DataFrame:
     """RMSE, normalized RMSE, MAE, normalized MAE, total ratio, coverage and R^2.
 
-    ``coverage`` is matched rows over all result rows of the date.
+    ``coverage`` is matched rows over all result rows of the date: taken from
+    the matched rows' per-day count when present, else from ``results``.
     """
     p, a = F.col("proj"), F.col("dkp")
     n = F.count(F.lit(1))
@@ -66,11 +77,14 @@ def daily_accuracy(matched: DataFrame, results: DataFrame) -> DataFrame:
         n.alias("n"), F.coalesce(F.sum(err), F.lit(0.0)).alias("_sse"),
         F.coalesce(F.sum(F.abs(p - a)), F.lit(0.0)).alias("_sae"),
         F.sum(p).alias("_sp"), F.sum(a).alias("_sa"), F.avg(a).alias("_ma"),
-        F.sum(err).alias("_sse_raw"), tss(a).alias("_tss"))
-    totals = results.groupBy("game_date").agg(F.count(F.lit(1)).alias("_results"))
+        F.sum(err).alias("_sse_raw"), tss(a).alias("_tss"),
+        *([F.max(RESULTS_PER_DAY).alias("_results")] if RESULTS_PER_DAY in matched.columns else []))
+    if RESULTS_PER_DAY not in matched.columns:
+        totals = results.groupBy("game_date").agg(F.count(F.lit(1)).alias("_results"))
+        stats = stats.join(totals, "game_date", "left")
     rm = F.sqrt(F.try_divide(F.col("_sse"), F.col("n")))
     ma = F.try_divide(F.col("_sae"), F.col("n"))
-    return (stats.join(totals, "game_date", "left").select(
+    return (stats.select(
         "model", "game_date", "n", rm.alias("rmse"), F.try_divide(rm, F.col("_ma")).alias("nrmse"),
         ma.alias("mae"), F.try_divide(ma, F.col("_ma")).alias("nmae"),
         F.try_divide(F.col("_sp"), F.col("_sa")).alias("total_ratio"),

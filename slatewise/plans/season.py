@@ -11,6 +11,7 @@ from slatewise.operators import accuracy as acc
 from slatewise.operators import gamelog as gl
 from slatewise.operators import projections as pj
 from slatewise.operators import results as rs
+from slatewise.session import ensure_rdd_checkpoint_dir
 from slatewise.sources.tables import read_feed
 
 #: Models of a default backfill.
@@ -23,6 +24,16 @@ def game_log(spark: SparkSession, base_dir: str) -> DataFrame:
     return gl.game_log(read_feed(spark, base_dir, "box_scores"), read_feed(spark, base_dir, "roster"))
 
 
+def materialized_game_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The game log written once to the shared checkpoint folder.
+
+    Jobs that read the log more than once (projections, results and the
+    season's date range) scan the raw box scores a single time.
+    """
+    ensure_rdd_checkpoint_dir(spark)
+    return game_log(spark, base_dir).checkpoint(eager=True)
+
+
 def first_game_per_day(spark: SparkSession, base_dir: str) -> DataFrame:
     """One stat line per player name and game date."""
     return gl.first_game_per_day(game_log(spark, base_dir))
@@ -94,17 +105,18 @@ def classic_salaries(spark: SparkSession, base_dir: str) -> DataFrame:
     return rs.classic_salaries(slate_players(spark, base_dir))
 
 
-def daily_results(spark: SparkSession, base_dir: str) -> DataFrame:
+def daily_results(spark: SparkSession, base_dir: str, log: DataFrame | None = None) -> DataFrame:
     """Each day's results per player with classic salary, on dates with salaries."""
-    return rs.daily_results(first_game_per_day(spark, base_dir), classic_salaries(spark, base_dir))
+    log = game_log(spark, base_dir) if log is None else log
+    return rs.daily_results(gl.first_game_per_day(log), classic_salaries(spark, base_dir))
 
 
 def projection_backfill(spark: SparkSession, base_dir: str, start=None, end=None,
-                        models=DEFAULT_MODELS) -> DataFrame:
+                        models=DEFAULT_MODELS, log: DataFrame | None = None) -> DataFrame:
     """Every player projected for every date of [start, end) by several models."""
     for m in models:
         pj.parse_model(m)
-    log = game_log(spark, base_dir)
+    log = materialized_game_log(spark, base_dir) if log is None else log
     start, end = _range(log, start, end)
     vendor = classic_projections(spark, base_dir) if "vendor" in models else None
     return pj.project(log, start, end, models, vendor)
@@ -113,16 +125,18 @@ def projection_backfill(spark: SparkSession, base_dir: str, start=None, end=None
 def matched_projections(spark: SparkSession, base_dir: str, start=None, end=None,
                         models=DEFAULT_MODELS) -> DataFrame:
     """Each projection paired with the actual score of that date."""
-    return acc.match_projections(projection_backfill(spark, base_dir, start, end, models),
-                                 daily_results(spark, base_dir))
+    log = materialized_game_log(spark, base_dir)
+    return acc.match_projections(projection_backfill(spark, base_dir, start, end, models, log),
+                                 daily_results(spark, base_dir, log))
 
 
 def daily_accuracy(spark: SparkSession, base_dir: str, start=None, end=None,
                    models=DEFAULT_MODELS) -> DataFrame:
     """Accuracy metrics per model and date."""
-    results = daily_results(spark, base_dir)
-    matched = acc.match_projections(projection_backfill(spark, base_dir, start, end, models), results)
-    return acc.daily_accuracy(matched, results)
+    log = materialized_game_log(spark, base_dir)
+    results = acc.with_results_per_day(daily_results(spark, base_dir, log))
+    matched = acc.match_projections(projection_backfill(spark, base_dir, start, end, models, log), results)
+    return acc.daily_accuracy(matched)
 
 
 def rolling_accuracy_flagship(spark: SparkSession, base_dir: str) -> DataFrame:
