@@ -24,16 +24,15 @@ GAME_LOG_COLUMNS = ("season", "season_type", "player_id", "name", "game_id", "ga
                     "minutes", "pts", "fg3m", "reb", "ast", "stl", "blk", "tov",
                     "double_count", "dkp")
 
-#: Order that picks a line among those fetched at the same instant.
+#: Order that picks a line among those fetched at the same instant, then the
+#: other scored stats and the carried columns.  Only these columns are read,
+#: so the scan skips the stats the game log does not use.
 TIE_ORDER = ("pts", "reb", "ast", "min")
-_OTHER = ("fg3m", "stl", "blk", "tov", "fgm", "fga", "fg3a", "ftm", "fta", "oreb", "dreb",
-          "pf", "plus_minus", "season", "season_type", "game_date", "matchup", "wl")
+_OTHER = ("fg3m", "stl", "blk", "tov", "season", "season_type", "game_date", "matchup", "wl")
 
 
 def _line_struct(order: tuple[str, ...]) -> Column:
-    fields = list(order) + [c for c in ("season", "season_type", "game_date", "matchup", "wl",
-                                        "min", *STAT_COLUMNS) if c not in order]
-    return F.struct(*[F.col(c) for c in fields])
+    return F.struct(*[F.col(c) for c in order])
 
 
 def current_lines(box_scores: DataFrame) -> DataFrame:
