@@ -125,3 +125,23 @@ def parse_history_pages(pages: DataFrame) -> DataFrame:
                      .alias("field_no", "f")).select(
         "page_id", "line_no", "field_no", F.col("f.column").alias("column"),
         F.col("f.value").alias("value"))
+
+
+def history_records(pages: DataFrame) -> DataFrame:
+    """One row per data line of each history page: page_id, line_no and a map
+    from header field to text.
+
+    Same reading as :func:`parse_history_pages` (blank lines dropped, each
+    line's last field cut, the last line is the header), kept per line so
+    that measures can be picked by name without regrouping the fields.
+    """
+    lines = F.filter(_lines(pre_text("body")), lambda l: F.trim(l) != "")
+    cut = F.transform(lines, lambda l: F.slice(F.split(l, ":", -1), 1,
+                                                 F.greatest(F.size(F.split(l, ":", -1)) - 1, F.lit(0))))
+    df = pages.select("page_id", cut.alias("_lines")).where(F.size("_lines") >= 2)
+    df = df.select("page_id", F.element_at("_lines", -1).alias("_h"),
+                   F.posexplode(F.slice("_lines", 1, F.size("_lines") - 1)).alias("line_no", "_r"))
+    # Fields beyond the header are ignored; a short line leaves the rest NULL.
+    width = F.least(F.size("_h"), F.size("_r"))
+    fields = F.map_from_arrays(F.slice("_h", 1, width), F.slice("_r", 1, width))
+    return df.select("page_id", "line_no", fields.alias("fields"))
