@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slatewise.llm import (
-    decontaminate, jaccard_join, license_scan, line_dedup, mixing, quality_rules, secret_scan, shard_tree,
+    decontaminate, html_extract, jaccard_join, license_scan, line_dedup, mixing, quality_rules, secret_scan, shard_tree,
 )
 from slatewise.llm.text import words
 
@@ -75,3 +75,9 @@ def licence_labels(spark: SparkSession, base: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, base: str) -> DataFrame:
     """Documents joined by a Jaccard similarity of 0.9 over three-word shingles."""
     return jaccard_join.similar_documents(_read(spark, base, "documents"), 3, 90).drop("text_key", "family")
+
+
+def main_texts(spark: SparkSession, base: str) -> DataFrame:
+    """Main text of every web page."""
+    texts = html_extract.with_main_text(_read(spark, base, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
