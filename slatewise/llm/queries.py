@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slatewise.llm import (
-    decontaminate, html_extract, jaccard_join, license_scan, line_dedup, mixing, quality_rules, secret_scan, shard_tree,
+    decontaminate, html_extract, jaccard_join, license_scan, line_dedup, mixing, pitman_yor, quality_rules, secret_scan, shard_tree,
 )
 from slatewise.llm.text import words
 
@@ -81,3 +81,8 @@ def main_texts(spark: SparkSession, base: str) -> DataFrame:
     """Main text of every web page."""
     texts = html_extract.with_main_text(_read(spark, base, "pages"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def text_likelihood(spark: SparkSession, base: str) -> DataFrame:
+    """Language-model score of every document; a tenth of them is held out of training."""
+    return pitman_yor.scored(_read(spark, base, "documents"))
