@@ -131,10 +131,12 @@ def linked_sets(members: DataFrame, percent: int) -> DataFrame:
         "component", F.coalesce("component", "set_id")).drop("node"))
     heads_of = units.groupBy("group", "component").agg(F.first("n").alias("n"), F.first("own").alias("own"),
                                                        F.first("prefix").alias("prefix"))
-    posted = heads_of.select("group", "component", "n", "own", F.explode("prefix").alias("shingle"))
-    pairs = posted.alias("x").join(posted.alias("y"), "shingle").where(
-        (F.col("x.component") < F.col("y.component")) & _possible("x", "y", percent))
-    pairs = pairs.select(*[F.col(f"{s}.{c}").alias(f"{s}_{c}") for s in "xy" for c in ("group", "component")]).distinct()
+    posted = heads_of.withColumn("shingle", F.explode("prefix"))
+    # A pair meets at each shingle that both prefixes have and is made at the first one only.
+    first_shared = F.get(F.array_intersect("x.prefix", "y.prefix"), F.lit(0)) == F.col("x.shingle")
+    pairs = posted.alias("x").join(posted.alias("y"), (F.col("x.shingle") == F.col("y.shingle")) & (
+        F.col("x.component") < F.col("y.component")) & _possible("x", "y", percent) & first_shared)
+    pairs = pairs.select(*[F.col(f"{s}.{c}").alias(f"{s}_{c}") for s in "xy" for c in ("group", "component")])
     member = lambda s, name: units.select(F.col("group").alias(f"{s}_group"), F.col("component").alias(f"{s}_component"),
                                           F.col("set_id").alias(name))
     expanded = pairs.join(member("x", "a"), ["x_group", "x_component"]).join(member("y", "b"), ["y_group", "y_component"])
