@@ -1,4 +1,4 @@
-"""Fantasy scoring of a box-score line."""
+"""Site points of a box-score line."""
 
 from __future__ import annotations
 
@@ -36,9 +36,9 @@ def double_count(pts="pts", reb="reb", ast="ast", stl="stl", blk="blk") -> Colum
     return total.cast("int")
 
 
-def fantasy_points(pts="pts", fg3m="fg3m", reb="reb", ast="ast", stl="stl", blk="blk",
+def line_points(pts="pts", fg3m="fg3m", reb="reb", ast="ast", stl="stl", blk="blk",
                    tov="tov", weights: dict[str, float] | None = None) -> Column:
-    """Fantasy points of a stat line, NULL when any scored stat is NULL.
+    """Site points of a stat line, NULL when any scored stat is NULL.
 
     ``weighted sum + 1.5 if double_count >= 2 + 3 if double_count >= 3``.
     """

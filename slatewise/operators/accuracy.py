@@ -7,7 +7,7 @@ NULL instead of NaN or infinity.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ACCURACY_METRICS = ("rmse", "nrmse", "mae", "nmae", "total_ratio", "coverage", "r2")
@@ -53,7 +53,8 @@ RESULTS_PER_DAY = "_results"
 def with_results_per_day(results: DataFrame) -> DataFrame:
     """Adds the number of result rows of each date, so the coverage denominator
     travels with the matched rows instead of needing a second pass."""
-    return results.withColumn(RESULTS_PER_DAY, F.count(F.lit(1)).over(Window.partitionBy("game_date")))
+    days = results.groupBy("game_date").agg(F.count(F.lit(1)).alias(RESULTS_PER_DAY))
+    return results.join(days, "game_date")
 
 
 def match_projections(projections: DataFrame, results: DataFrame) -> DataFrame:

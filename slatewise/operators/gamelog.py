@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from slatewise.functions.scoring import double_count, fantasy_points
+from slatewise.functions.scoring import double_count, line_points
 from slatewise.functions.text import collapse_spaces
 from slatewise.functions.timefmt import parse_game_date
 
@@ -59,7 +59,7 @@ def earliest_lines(box_scores: DataFrame) -> DataFrame:
 def score_lines(lines: DataFrame) -> DataFrame:
     """Add ``double_count`` and ``dkp`` to stat lines."""
     return (lines.withColumn("double_count", double_count())
-            .withColumn("dkp", fantasy_points()))
+            .withColumn("dkp", line_points()))
 
 
 def roster_names(roster: DataFrame) -> DataFrame:
@@ -122,7 +122,7 @@ def stat_corrections(box_scores: DataFrame) -> DataFrame:
 
 
 def team_game_totals(box_scores: DataFrame) -> DataFrame:
-    """Per game and team: players, points, fantasy points and the result.
+    """Per game and team: players, points, site points and the result.
 
     ``wl_consistent`` says whether the points, compared with the opponent's
     row, agree with the feed's win/loss flag (NULL without an opponent row).

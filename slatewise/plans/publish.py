@@ -57,14 +57,15 @@ def publish_profiles(spark: SparkSession, base_dir: str, out: str) -> None:
 
 
 def publish_money_lines(spark: SparkSession, base_dir: str, out: str, rejects_out: str) -> None:
-    """Write money lines by date (a rerun replaces only its dates) and the slates
-    without a valid summary as rejects."""
+    """Write the money lines of all dates, and the slates without a valid summary as rejects.
+
+    Both tables are replaced whole: a slate whose summary has arrived is no longer a reject."""
     lines = slates.money_lines(spark, base_dir)
-    write_daily(lines, out)
+    write_daily(lines, out, whole=True)
     rejects = lines.where(~F.col("has_summary")).select(
         F.lit("result_slates").alias("feed"), F.col("result_id").alias("record_key"), "game_date",
         F.lit("no_summary").alias("reason"))
-    write_daily(rejects, rejects_out)
+    write_daily(rejects, rejects_out, whole=True)
 
 
 def publish_backtest(spark: SparkSession, base_dir: str, out: str, top_k: int = lineups.BACKTEST_TOP_K) -> None:

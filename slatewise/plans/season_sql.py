@@ -15,7 +15,7 @@ current_lines AS (
     FROM box_scores b) WHERE rn = 1
 )"""
 
-# Fantasy points of a line aliased l, with the double count dc.
+# Site points of a line aliased l, with the double count dc.
 DKP_EXPR = """(l.pts * 1.0 + l.fg3m * 0.5 + l.reb * 1.25 + l.ast * 1.5 + l.stl * 2.0
      + l.blk * 2.0 - l.tov * 0.5
      + CASE WHEN l.dc >= 2 THEN 1.5 ELSE 0.0 END + CASE WHEN l.dc >= 3 THEN 3.0 ELSE 0.0 END)"""

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from slatewise.operators import lobby as lb
 from slatewise.operators import money_lines as ml
 from slatewise.sources import sheets as sh
+from slatewise.operators.history import salary_history_series as history_series
+from slatewise.sources.pages import history_records
 from slatewise.sources.tables import read_feed
 
 
@@ -69,3 +71,11 @@ def money_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 def cash_line_slates(spark: SparkSession, base_dir: str, minimum: float = 100.0) -> DataFrame:
     """Slates whose cash line is at least ``minimum``: the ones worth backtesting."""
     return ml.cash_line_slates(money_lines(spark, base_dir), minimum)
+
+
+def salary_history_series(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Points and three sites' salaries of each player over time, from the salary history pages.
+
+    Lines that a page repeats count once.
+    """
+    return history_series(history_records(read_feed(spark, base_dir, "history_pages"))).distinct()

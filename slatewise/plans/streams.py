@@ -1,19 +1,24 @@
 """Streaming refresh jobs run to completion over the landed feeds.
 
-Each job reads its feed as a file stream (every file present is one
-delivery), processes everything available, stops, and returns the table it
-maintains.  Stream checkpoints and tables live in a fresh folder under the
-session's shared checkpoint folder.
+Each job logs its feeds as file streams (every file present is one delivery), processes everything
+available, stops, and returns the current table.  Logs and stream checkpoints live in a fresh folder
+under the session's shared checkpoint folder.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from slatewise.operators import entries as en
+from slatewise.operators import gamelog as gl
+from slatewise.operators import lobby as lb
+from slatewise.operators import money_lines as ml
+from slatewise.plans.entries import contest_directory
 from slatewise.session import job_folder
 from slatewise.sources.tables import feed_path, read_feed
-from slatewise.streaming import game_log as gls
-from slatewise.streaming.common import feed_stream
+from slatewise.streaming.common import feed_stream, read_change_log, start_change_log
+
+MONEY_LINE_COLUMNS = ("result_id", "game_date", "slate_id", "slate_type", "gpp_avg", "cash_avg", "has_summary")
 
 
 def feed_glob(base_dir: str, name: str) -> str:
@@ -22,57 +27,34 @@ def feed_glob(base_dir: str, name: str) -> str:
     return path[:-1] + "[" + path[-1] + "]"
 
 
+def logged_feed(spark: SparkSession, base_dir: str, name: str, folder: str, keys=None) -> DataFrame:
+    """Log everything available of a feed and return the logged rows."""
+    schema = read_feed(spark, base_dir, name).schema
+    start_change_log(feed_stream(spark, feed_glob(base_dir, name), schema), f"{folder}/{name}", keys).awaitTermination()
+    return read_change_log(spark, f"{folder}/{name}", schema)
+
+
 def game_log_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """The scored game log maintained from the box-score stream."""
-    folder = job_folder(spark, "game_log_upsert")
-    box = read_feed(spark, base_dir, "box_scores")
-    roster = read_feed(spark, base_dir, "roster")
-    lines = feed_stream(spark, feed_glob(base_dir, "box_scores"), box.schema)
-    query = gls.start_game_log_upsert(spark, lines, roster, f"{folder}/game_log", f"{folder}/checkpoint")
-    query.awaitTermination()
-    schema = gls.table_schema(spark, box.schema, roster)
-    return gls.read_game_log(spark, f"{folder}/game_log", schema)
+    lines = logged_feed(spark, base_dir, "box_scores", job_folder(spark, "game_log_upsert"))
+    return gl.game_log(lines, read_feed(spark, base_dir, "roster"))
 
 
 def lobby_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     """Contests of each game day's newest lobby snapshot, maintained from the snapshot stream."""
-    from slatewise.operators import lobby as lb
-    from slatewise.streaming import lobby as lbs
     folder = job_folder(spark, "lobby_refresh")
-    lobby = read_feed(spark, base_dir, "lobby_snapshots")
-    snaps = feed_stream(spark, feed_glob(base_dir, "lobby_snapshots"), lobby.schema)
-    main, side = lbs.start_lobby_refresh(spark, snaps, read_feed(spark, base_dir, "salary_sheets"), folder)
-    main.awaitTermination()
-    side.awaitTermination()
-    out = lbs.read_contests(spark, folder)
-    return out if out is not None else lb.lobby_contests(lobby.limit(0))
+    return lb.latest_day_contests(logged_feed(spark, base_dir, "lobby_snapshots", folder, ["snapshot_id"]))
 
 
 def money_line_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     """The money-line table maintained from the result-slate and summary streams."""
-    from slatewise.operators import money_lines as ml
-    from slatewise.streaming import money_lines as mls
     folder = job_folder(spark, "money_line_refresh")
-    slates = read_feed(spark, base_dir, "result_slates")
-    summaries = read_feed(spark, base_dir, "slate_summaries")
-    query = mls.start_money_line_refresh(
-        spark, feed_stream(spark, feed_glob(base_dir, "result_slates"), slates.schema),
-        feed_stream(spark, feed_glob(base_dir, "slate_summaries"), summaries.schema), folder)
-    query.awaitTermination()
-    out = mls.read_money_lines(spark, folder)
-    return out if out is not None else ml.money_lines(slates.limit(0), summaries.limit(0)).select(*mls.COLUMNS)
+    slates = logged_feed(spark, base_dir, "result_slates", folder, ["_id"])
+    summaries = logged_feed(spark, base_dir, "slate_summaries", folder)
+    return ml.money_lines(slates, summaries).select(*MONEY_LINE_COLUMNS)
 
 
 def entry_stream_exposure(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lineup exposure maintained from the contest-entry stream."""
-    from slatewise.operators import entries as en
-    from slatewise.plans.entries import contest_directory
-    from slatewise.streaming import exposure as exs
-    folder = job_folder(spark, "entry_stream_exposure")
-    entries = read_feed(spark, base_dir, "contest_entries")
-    directory = contest_directory(spark, base_dir)
-    query = exs.start_entry_exposure(
-        spark, feed_stream(spark, feed_glob(base_dir, "contest_entries"), entries.schema), directory, folder)
-    query.awaitTermination()
-    out = exs.read_exposure(spark, folder)
-    return out if out is not None else en.lineup_exposure(entries.limit(0), directory)
+    entries = logged_feed(spark, base_dir, "contest_entries", job_folder(spark, "entry_stream_exposure"))
+    return en.lineup_exposure(entries, contest_directory(spark, base_dir))

@@ -41,7 +41,7 @@ def read_daily_csv(spark: SparkSession, path: str, schema: StructType | None = N
           .option("pathGlobFilter", "[!.]*.csv").csv(path))
     df = df.withColumn("_file_stem", file_stem(F.col("_metadata.file_name")))
     out = _cast(df, schema)
-    return out.withColumn("game_date", F.to_date("_file_stem")).drop("_file_stem")
+    return out.withColumn("game_date", F.try_to_date("_file_stem")).drop("_file_stem")
 
 
 def read_game_logs(spark: SparkSession, path: str, schema: StructType | None = None,
@@ -56,7 +56,7 @@ def read_game_logs(spark: SparkSession, path: str, schema: StructType | None = N
 def read_vendor_csv(spark: SparkSession, path: str) -> DataFrame:
     """The vendor's headerless eight-column projection file(s), with the date from the name."""
     return (spark.read.schema(VENDOR_CSV_SCHEMA).csv(path)
-            .withColumn("game_date", F.to_date(file_stem(F.col("_metadata.file_name")))))
+            .withColumn("game_date", F.try_to_date(file_stem(F.col("_metadata.file_name")))))
 
 
 def read_json_records(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

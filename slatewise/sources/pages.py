@@ -2,13 +2,18 @@
 the site's result page and colon-separated history pages.
 
 Every payload is one ``body`` string per row.  Parsing is regular-expression
-and array work inside the row, so it runs in the scan stage with no shuffle.
+and array work inside the row, so it runs in the scan stage with no shuffle;
+only HTML entities are decoded in Python, a column batch at a time.
 """
 
 from __future__ import annotations
 
+import html
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from slatewise.functions.numbers import to_number
 from slatewise.functions.text import flip_name
@@ -17,14 +22,6 @@ VENDOR_PLAYER_SCHEMA = ("ARRAY<STRUCT<player_name: STRING, team: STRING, "
                         "import_data: ARRAY<STRUCT<fpts: DOUBLE, slate: STRING, salary: INT>>>>")
 VENDOR_SLATE_SCHEMA = "MAP<STRING, STRUCT<date: STRING, importId: STRING>>"
 
-# HTML entities decoded in result pages, with the ampersand last.
-HTML_ENTITIES = (
-    ("&#39;", "'"), ("&#039;", "'"), ("&#x27;", "'"), ("&apos;", "'"),
-    ("&quot;", '"'), ("&#34;", '"'), ("&lt;", "<"), ("&gt;", ">"), ("&nbsp;", " "),
-    ("&amp;", "&"),
-)
-
-
 def _lines(text: Column) -> Column:
     return F.split(text, r"\r?\n", -1)
 
@@ -67,15 +64,20 @@ def vendor_page_slates(pages: DataFrame) -> DataFrame:
     rows = (with_page_scripts(pages).where("valid")
             .select("page_id", F.explode(F.from_json(payload, VENDOR_SLATE_SCHEMA)).alias("slate_name", "s")))
     return rows.select(
-        "page_id", "slate_name", F.to_date(F.col("s.date")).alias("slate_date"),
+        "page_id", "slate_name", F.try_to_date(F.col("s.date")).alias("slate_date"),
         F.when(F.col("slate_name") == "All Games", F.lit(0).cast("bigint"))
         .otherwise(to_number(F.col("s.importId"), "bigint")).alias("import_id"))
 
 
+@F.pandas_udf(StringType())
+def unescaped(text: pd.Series) -> pd.Series:
+    """Every named and numeric HTML entity as its character, a no-break space as a space."""
+    return text.map(lambda t: html.unescape(t).replace("\xa0", " "), na_action="ignore")
+
+
 def decode_entities(text: Column) -> Column:
-    for entity, char in HTML_ENTITIES:
-        text = F.replace(text, F.lit(entity), F.lit(char))
-    return text
+    """Text with its HTML entities decoded."""
+    return unescaped(text)
 
 
 def pre_text(body: str = "body") -> Column:
@@ -108,32 +110,11 @@ def parse_result_pages(pages: DataFrame) -> DataFrame:
         to_number(safe_field("DK Salary"), "int").alias("salary"))
 
 
-def parse_history_pages(pages: DataFrame) -> DataFrame:
-    """Colon-separated history lines inside ``pre``; the header is the last line.
-
-    Blank lines drop and each line's last (empty) field is cut.  Returns one
-    row per data line and header field: page_id, line_no, column, value.
-    """
-    lines = F.filter(_lines(pre_text("body")), lambda l: F.trim(l) != "")
-    cut = F.transform(lines, lambda l: F.slice(F.split(l, ":", -1), 1,
-                                                 F.greatest(F.size(F.split(l, ":", -1)) - 1, F.lit(0))))
-    df = pages.select("page_id", cut.alias("_lines")).where(F.size("_lines") >= 2)
-    df = df.select("page_id", F.element_at("_lines", -1).alias("_h"),
-                   F.posexplode(F.slice("_lines", 1, F.size("_lines") - 1)).alias("line_no", "_r"))
-    return df.select("page_id", "line_no",
-                     F.posexplode(F.arrays_zip(F.col("_h").alias("column"), F.col("_r").alias("value")))
-                     .alias("field_no", "f")).select(
-        "page_id", "line_no", "field_no", F.col("f.column").alias("column"),
-        F.col("f.value").alias("value"))
-
-
 def history_records(pages: DataFrame) -> DataFrame:
     """One row per data line of each history page: page_id, line_no and a map
     from header field to text.
 
-    Same reading as :func:`parse_history_pages` (blank lines dropped, each
-    line's last field cut, the last line is the header), kept per line so
-    that measures can be picked by name without regrouping the fields.
+    Blank lines drop, each line's last (empty) field is cut and the last line is the header.
     """
     lines = F.filter(_lines(pre_text("body")), lambda l: F.trim(l) != "")
     cut = F.transform(lines, lambda l: F.slice(F.split(l, ":", -1), 1,

@@ -1,8 +1,6 @@
 """Incremental refreshes with Structured Streaming.
 
-Each refresh reads a landed feed as a file stream and merges every
-micro-batch into partitioned tables.  Merges are idempotent (a replayed batch
-writes the same partitions with the same rows), and stream offsets live in a
-checkpoint, so a stopped or failed refresh resumes without loss or
-repetition.
+Feeds are read as file streams into append-only change logs; the current tables are read from
+the logs by the batch jobs' own code.  Stream offsets live in a checkpoint, so a stopped or failed
+refresh resumes without loss or repetition.
 """

@@ -1,13 +1,17 @@
-"""Helpers shared by the streaming refreshes."""
+"""Change logs: what the streaming refreshes keep of a feed.
+
+Each micro-batch is written once, without exact repeats, to a folder of its own named by the
+batch.  A batch that is replayed after a failure replaces its folder, and no earlier data is ever
+rewritten, so a crash can't lose rows or double them.  Winners are picked and lookups joined
+when a table is read, by the same code as the batch jobs: a correction that moves a line to another
+date, or a roster row or contest that arrives after the rows that need it, gives the batch result.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from slatewise.session import ensure_rdd_checkpoint_dir
-
 
 def feed_stream(spark: SparkSession, path: str, schema: StructType,
                 max_files_per_trigger: int | None = None) -> DataFrame:
@@ -18,44 +22,23 @@ def feed_stream(spark: SparkSession, path: str, schema: StructType,
     return reader.parquet(path)
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")) or (
-        fs.exists(hpath) and len(fs.listStatus(hpath)) > 0)
-
-
-def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
-
+def start_change_log(feed: DataFrame, folder: str, keys=None, available_now: bool = True,
+                     processing_time: str = "12 hours"):
+    """Start logging a feed's micro-batches under ``folder``.
 
-def replace_partitions(df: DataFrame, path: str, partition_cols) -> None:
-    """Write ``df`` replacing exactly the partitions it holds rows for."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_cols).parquet(path))
+    Rows equal in ``keys`` are copies and one of a batch is kept; without keys rows are compared whole.
+    """
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        batch.dropDuplicates(keys).write.mode("overwrite").parquet(f"{folder}/log/batch={batch_id}")
 
+    writer = feed.writeStream.foreachBatch(keep).option("checkpointLocation", f"{folder}/checkpoint")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
+    return writer.start()
 
-def merge_by_key(spark: SparkSession, changed: DataFrame, path: str, partition_cols, key_cols,
-                 schema: StructType) -> None:
-    """Upsert ``changed`` rows into a table partitioned by ``partition_cols``.
 
-    Only the partitions touched by ``changed`` are read and rewritten.  The
-    merged rows are checkpointed to the shared checkpoint folder before the
-    rewrite, so the write never reads the files it replaces.
-    """
-    partition_cols, key_cols = list(partition_cols), list(key_cols)
-    changed = changed.select(*schema.fieldNames())
-    if table_exists(spark, path):
-        touched = changed.select(*partition_cols).distinct()
-        cond = [F.col(f"cur.{c}").eqNullSafe(F.col(f"new.{c}")) for c in partition_cols]
-        current = read_table(spark, path, schema).alias("cur").join(touched.alias("new"), cond, "left_semi")
-        kept = current.join(changed.select(*key_cols), key_cols, "left_anti")
-        merged = kept.unionByName(changed)
-    else:
-        merged = changed
-    ensure_rdd_checkpoint_dir(spark)
-    replace_partitions(merged.checkpoint(eager=True), path, partition_cols)
+def read_change_log(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """All logged rows of a feed; none before its first batch."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/log")
+    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{folder}/log").select(*schema.fieldNames())

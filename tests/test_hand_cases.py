@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from slatewise.functions import (
-    double_count, fantasy_points, file_stem, flip_name, parse_game_date, parse_iso_timestamp,
+    double_count, line_points, file_stem, flip_name, parse_game_date, parse_iso_timestamp,
     strip_player_id, to_local_time,
 )
 from slatewise.operators import accuracy as acc
@@ -41,7 +41,7 @@ def test_scoring(log):
 def test_null_stat_gives_null_score(spark):
     df = spark.createDataFrame([(10, None, 10, 1, 0, 0, 0)],
                                "pts INT, fg3m INT, reb INT, ast INT, stl INT, blk INT, tov INT")
-    row = df.select(double_count().alias("dc"), fantasy_points().alias("dkp")).first()
+    row = df.select(double_count().alias("dc"), line_points().alias("dkp")).first()
     assert row["dc"] == 2 and row["dkp"] is None
 
 

@@ -1,6 +1,7 @@
 """Streaming refreshes equal their batch jobs after out-of-order deliveries,
 redeliveries and a restart from the checkpoint."""
 
+import datetime
 import os
 import tempfile
 
@@ -13,11 +14,8 @@ from slatewise.operators import lobby as lb
 from slatewise.operators import money_lines as ml
 from slatewise.plans import entries as entry_plans
 from slatewise.sources.tables import feed_path
-from slatewise.streaming import exposure as exs
-from slatewise.streaming import game_log as gls
-from slatewise.streaming import lobby as lbs
-from slatewise.streaming import money_lines as mls
-from slatewise.streaming.common import feed_stream
+from slatewise.plans.streams import MONEY_LINE_COLUMNS
+from slatewise.streaming.common import feed_stream, read_change_log, start_change_log
 from tests.compare import spark_rows
 
 
@@ -48,85 +46,80 @@ def _key(row):
     return tuple((x is None, str(x)) for x in row)
 
 
+class Feed:
+    """A landing folder whose files are logged one per micro-batch, over several runs."""
+
+    def __init__(self, spark, schema, keys=None):
+        self.spark, self.schema, self.keys, self.files = spark, schema, keys, 0
+        self.landing, self.folder = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="log-")
+
+    def deliver(self, *tables):
+        for table in tables:
+            land(self.landing, f"{self.files}.parquet", table)
+            self.files += 1
+        stream = feed_stream(self.spark, self.landing, self.schema, 1)
+        start_change_log(stream, self.folder, self.keys).awaitTermination()
+
+    def rows(self):
+        return read_change_log(self.spark, self.folder, self.schema)
+
+
 def test_game_log_upsert_restart(spark):
     src = pq.read_table(feed_path(base(), "box_scores"))
     first, second, third = split_by(src, "fetched_at", 3)
-    landing = tempfile.mkdtemp(prefix="landing-")
-    folder = tempfile.mkdtemp(prefix="gamelog-")
     box = spark.read.parquet(feed_path(base(), "box_scores"))
     roster = spark.read.parquet(feed_path(base(), "roster"))
-    land(landing, "a.parquet", third)          # late corrections land first
-    land(landing, "b.parquet", first)
-    q = gls.start_game_log_upsert(spark, feed_stream(spark, landing, box.schema, 1), roster,
-                                  f"{folder}/table", f"{folder}/ck")
-    q.awaitTermination()
-    land(landing, "c.parquet", second)
-    land(landing, "d.parquet", first)          # a redelivery
-    q = gls.start_game_log_upsert(spark, feed_stream(spark, landing, box.schema, 1), roster,
-                                  f"{folder}/table", f"{folder}/ck")
-    q.awaitTermination()
-    schema = gls.table_schema(spark, box.schema, roster)
-    same(gl.game_log(box, roster), gls.read_game_log(spark, f"{folder}/table", schema))
+    feed = Feed(spark, box.schema)
+    assert feed.rows().count() == 0
+    feed.deliver(third, first)                 # late corrections land first
+    feed.deliver(second, first)                # a redelivery
+    same(gl.game_log(box, roster), gl.game_log(feed.rows(), roster))
+
+
+def test_game_log_correction_moves_the_date_and_names_come_late(spark):
+    src = pq.read_table(feed_path(base(), "box_scores"))
+    line = src.slice(0, 1).to_pylist()[0]
+    moved = {**line, "game_date": "JAN 02, 2031", "fetched_at": line["fetched_at"] + datetime.timedelta(days=400)}
+    feed = Feed(spark, spark.read.parquet(feed_path(base(), "box_scores")).schema)
+    feed.deliver(src.slice(0, 1))
+    listing = "player_id long, season string, name string, team string, position string, listed_at timestamp"
+    assert gl.game_log(feed.rows(), spark.createDataFrame([], listing)).count() == 0
+    feed.deliver(type(src).from_pylist([moved], src.schema))
+    # The player is listed only after both lines have been read.
+    roster = spark.createDataFrame([(line["player_id"], line["season"], "Ada Stone", "AAAA", "C", line["fetched_at"])], listing)
+    assert [(r.name, r.game_date) for r in gl.game_log(feed.rows(), roster).collect()] == [("Ada Stone", datetime.date(2031, 1, 2))]
 
 
 def test_lobby_refresh_out_of_order(spark):
     src = pq.read_table(feed_path(base(), "lobby_snapshots"))
     early, late = split_by(src, "landed_at", 2)
-    landing = tempfile.mkdtemp(prefix="landing-")
-    folder = tempfile.mkdtemp(prefix="lobby-")
     lobby = spark.read.parquet(feed_path(base(), "lobby_snapshots"))
-    sheets = spark.read.parquet(feed_path(base(), "salary_sheets"))
-    land(landing, "a.parquet", late)           # newer snapshots arrive first
-    main, side = lbs.start_lobby_refresh(spark, feed_stream(spark, landing, lobby.schema, 1), sheets, folder)
-    main.awaitTermination()
-    side.awaitTermination()
-    land(landing, "b.parquet", early)
-    land(landing, "c.parquet", late)           # a redelivery
-    main, side = lbs.start_lobby_refresh(spark, feed_stream(spark, landing, lobby.schema, 1), sheets, folder)
-    main.awaitTermination()
-    side.awaitTermination()
-    same(lb.latest_day_contests(lobby), lbs.read_contests(spark, folder))
+    feed = Feed(spark, lobby.schema, ["snapshot_id"])
+    feed.deliver(late)                         # newer snapshots arrive first
+    feed.deliver(early, late)                  # a redelivery
+    same(lb.latest_day_contests(lobby), lb.latest_day_contests(feed.rows()))
 
 
 def test_money_line_refresh_summary_first(spark):
-    slates_src = pq.read_table(feed_path(base(), "result_slates"))
-    summ_src = pq.read_table(feed_path(base(), "slate_summaries"))
-    s_land = tempfile.mkdtemp(prefix="slates-")
-    m_land = tempfile.mkdtemp(prefix="summaries-")
-    folder = tempfile.mkdtemp(prefix="money-")
     slates = spark.read.parquet(feed_path(base(), "result_slates"))
     summaries = spark.read.parquet(feed_path(base(), "slate_summaries"))
-    a, b = split_by(slates_src, "fetched_at", 2)
-    x, y = split_by(summ_src, "fetched_at", 2)
-    land(m_land, "x.parquet", x)
-    land(m_land, "y.parquet", y)
-    land(s_land, "a.parquet", a)
-
-    def run():
-        q = mls.start_money_line_refresh(spark, feed_stream(spark, s_land, slates.schema, 1),
-                                         feed_stream(spark, m_land, summaries.schema, 1), folder)
-        q.awaitTermination()
-
-    run()
-    land(s_land, "b.parquet", b)               # slates arriving after their summaries
-    land(m_land, "z.parquet", y)               # a summary delivered twice
-    run()
-    batch = ml.money_lines(slates, summaries).select(*mls.COLUMNS)
-    same(batch, mls.read_money_lines(spark, folder))
-
-
-def test_entry_exposure_restart(spark):
-    src = pq.read_table(feed_path(base(), "contest_entries"))
-    first, second = split_by(src, "entered_at", 2)
-    landing = tempfile.mkdtemp(prefix="landing-")
-    folder = tempfile.mkdtemp(prefix="exposure-")
+    a, b = split_by(pq.read_table(feed_path(base(), "result_slates")), "fetched_at", 2)
+    x, y = split_by(pq.read_table(feed_path(base(), "slate_summaries")), "fetched_at", 2)
+    slate_feed, summary_feed = Feed(spark, slates.schema, ["_id"]), Feed(spark, summaries.schema)
+    summary_feed.deliver(x, y)
+    slate_feed.deliver(a)
+    slate_feed.deliver(b)                      # slates arriving after their summaries
+    summary_feed.deliver(y)                    # a summary delivered twice
+    same(ml.money_lines(slates, summaries).select(*MONEY_LINE_COLUMNS),
+         ml.money_lines(slate_feed.rows(), summary_feed.rows()))
+
+
+def test_entry_exposure_restart_and_contests_listed_later(spark):
+    first, second = split_by(pq.read_table(feed_path(base(), "contest_entries")), "entered_at", 2)
     entries = spark.read.parquet(feed_path(base(), "contest_entries"))
     directory = entry_plans.contest_directory(spark, base())
-    land(landing, "a.parquet", first)
-    q = exs.start_entry_exposure(spark, feed_stream(spark, landing, entries.schema, 1), directory, folder)
-    q.awaitTermination()
-    land(landing, "b.parquet", second)
-    land(landing, "c.parquet", first)          # a redelivered export
-    q = exs.start_entry_exposure(spark, feed_stream(spark, landing, entries.schema, 1), directory, folder)
-    q.awaitTermination()
-    same(en.lineup_exposure(entries, directory), exs.read_exposure(spark, folder))
+    feed = Feed(spark, entries.schema)
+    feed.deliver(first)
+    assert en.lineup_exposure(feed.rows(), directory.limit(0)).count() == 0
+    feed.deliver(second, first)                # a redelivered export
+    same(en.lineup_exposure(entries, directory), en.lineup_exposure(feed.rows(), directory))
