@@ -48,7 +48,7 @@ _tables: dict[int, np.ndarray] = {}
 
 
 def powers(base: int, size: int) -> np.ndarray:
-    if len(_tables.get(base, ())) < size:
+    if base not in _tables or len(_tables[base]) < size:
         _tables[base] = _powers(base, max(size, 2 * BLOCK_BYTES))
     return _tables[base][:size]
 
