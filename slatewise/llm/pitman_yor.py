@@ -72,19 +72,20 @@ class Totals(NamedTuple):
 def seated(customers: np.ndarray, pull: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
     """Sample the number of tables at which each dish's customers sit.
 
-    With n customers at t tables the next one opens a table with odds ``pull`` to n - discount * t, so the
-    customer that opens the next one follows from one draw and only tables are stepped through.
+    With n customers at t tables the next one opens a table with odds ``pull`` to n - discount * t.
+    Customers are seated one by one at first and then in blocks of a 32nd of those present, which share
+    one chance, so the number of steps grows with the logarithm of the most frequent word's count.
     """
     tables = (customers > 0).astype(np.int64)
     active = np.flatnonzero(customers > 1)
-    at = np.ones(len(active))
+    present = np.ones(len(active), np.int64)
     while len(active):
-        seats = discount * tables[active]
-        with np.errstate(over="ignore"):
-            at = np.floor((at - seats) * rng.random(len(active)) ** (-1 / pull[active]) + seats) + 1
-        more = at <= customers[active]
-        active, at = active[more], at[more]
-        tables[active] += 1
+        block = np.minimum(np.maximum(present // 32, 1), customers[active] - present)
+        odds = pull[active]
+        tables[active] += rng.binomial(block, odds / (present - discount * tables[active] + odds))
+        present = present + block
+        more = present < customers[active]
+        active, present = active[more], present[more]
     return tables
 
 
