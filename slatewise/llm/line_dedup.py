@@ -16,34 +16,34 @@ from slatewise.llm.text import let, small_side, stored, text_key, words
 
 WINDOW_WORDS = 50
 IDENTITY = ("_id", "_key")
-LINES = "array<struct<line:int,hash:bigint,upto:int>>"
 
 
-def _windows(lines: Column) -> Column:
-    """Windows of an array of lines (line number, hash, words so far): fingerprint, extent and surroundings.
+def _windows(lines: Column, owner: Column, starts: Column) -> Column:
+    """Windows of an array of lines (line number, hash): fingerprint, extent and surroundings.
 
-    Every line has a word, so a window, and the less than a window on either side of it, spans at
-    most 50 lines.
+    ``owner`` holds the index of each word's line and ``starts`` the index of each line's first word, so the
+    ends of a window, and of the less than a window on either side of it, are looked up.
     """
-    upto = lambda i: F.when(i > 0, F.get(lines, i - 1)["upto"]).otherwise(0)
-
-    def window(i: Column) -> Column:
-        near = F.slice(lines, i + 1, WINDOW_WORDS)
-        inside = F.size(F.filter(near, lambda x: x["upto"] - upto(i) < WINDOW_WORDS)) + 1
-        hashes = lambda part: F.transform(part, lambda x: x["hash"])
-        numbers = lambda part: F.transform(part, lambda x: x["line"])
-        before = F.reverse(F.slice(lines, F.greatest(i - WINDOW_WORDS + 1, F.lit(1)), F.least(i, F.lit(WINDOW_WORDS))))
-        before = F.filter(before, lambda x: upto(i) - x["upto"] < WINDOW_WORDS)
-        return let(inside, lambda n: let(F.slice(lines, i + 1, n), lambda own: let(
-            F.filter(F.slice(lines, i + n + 1, WINDOW_WORDS), lambda x: x["upto"] - upto(i + n) < WINDOW_WORDS),
-            lambda after: F.when(F.size(own) == n, F.struct(
-                F.array_min(hashes(own)).alias("least"), F.xxhash64(hashes(own)).alias("digest"),
-                F.get(own, F.lit(0))["line"].alias("first"), F.element_at(own, -1)["line"].alias("last"),
-                hashes(before).alias("before"), numbers(before).alias("before_lines"),
-                hashes(after).alias("after"), numbers(after).alias("after_lines"))))))
-
-    every = F.when(F.size(lines) > 0, F.transform(F.sequence(F.lit(0), F.size(lines) - 1), window))
-    return F.array_compact(every)
+    total = F.size(owner)
+    hashes = lambda part: F.transform(part, lambda x: x["hash"])
+    numbers = lambda part: F.transform(part, lambda x: x["line"])
+
+    def window(start: Column, i: Column) -> Column:
+        def placed(last: Column) -> Column:
+            own = hashes(F.slice(lines, i + 1, last - i + 1))
+            left = F.get(owner, F.greatest(start - WINDOW_WORDS, F.lit(0)))
+            before = F.reverse(F.slice(lines, left + 1, i - left))
+            beyond = F.get(starts, last + 1) + WINDOW_WORDS - 1
+            right = F.coalesce(F.get(owner, beyond), F.size(lines))
+            after = F.slice(lines, last + 2, right - last - 1)
+            return let(own, lambda h: let(before, lambda b: let(after, lambda a: F.struct(
+                F.array_min(h).alias("least"), F.xxhash64(h).alias("digest"),
+                F.get(lines, i)["line"].alias("first"), F.get(lines, last)["line"].alias("last"),
+                hashes(b).alias("before"), numbers(b).alias("before_lines"),
+                hashes(a).alias("after"), numbers(a).alias("after_lines")))))
+        return let(F.get(owner, start + WINDOW_WORDS - 1), placed)
+
+    return F.transform(F.filter(starts, lambda start: start + WINDOW_WORDS <= total), window)
 
 
 def fingerprints(docs: DataFrame) -> DataFrame:
@@ -51,14 +51,14 @@ def fingerprints(docs: DataFrame) -> DataFrame:
     body = F.coalesce(F.col("text"), F.lit(""))
     lines = F.transform(F.split(body, "\n"), lambda x, i: F.struct(
         i.alias("line"), F.xxhash64(x).alias("hash"), F.size(words(x)).alias("n")))
-    kept = F.filter(lines, lambda x: x["n"] > 0)
-    blank = F.array().cast(LINES)
-    sums = F.aggregate(kept, F.struct(F.lit(0).alias("upto"), blank.alias("lines")), lambda s, x: F.struct(
-        (s["upto"] + x["n"]).alias("upto"), F.concat(s["lines"], F.array(F.struct(
-            x["line"].alias("line"), x["hash"].alias("hash"), (s["upto"] + x["n"]).alias("upto")))).cast(
-                LINES).alias("lines")), lambda s: s["lines"])
-    found = docs.select(F.col("doc_id").alias("_id"), text_key(F.col("text")).alias("_key"),
-                        F.explode(let(sums, _windows)).alias("w"))
+    owners = lambda kept: F.flatten(F.transform(kept, lambda x, i: F.array_repeat(i, x["n"])))
+    opens = lambda kept: F.flatten(F.transform(kept, lambda x: F.concat(
+        F.array(F.lit(True)), F.array_repeat(F.lit(False), x["n"] - 1))))
+    starts = lambda kept: let(opens(kept), lambda new: F.filter(
+        F.sequence(F.lit(0), F.size(new) - 1), lambda at: F.get(new, at)))
+    found = let(F.filter(lines, lambda x: x["n"] > 0), lambda kept: let(owners(kept), lambda owner: F.when(
+        F.size(owner) >= WINDOW_WORDS, let(starts(kept), lambda first: _windows(kept, owner, first)))))
+    found = docs.select(F.col("doc_id").alias("_id"), text_key(F.col("text")).alias("_key"), F.explode(found).alias("w"))
     return found.select(*IDENTITY, "w.*")
 
 
@@ -75,7 +75,7 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     Documents come in order of doc_id (null first), then of their text's digest.  Rows equal in
     both are one document: none of them is a repeat of the other.
     """
-    found = fingerprints(docs)
+    found = stored(fingerprints(docs))
     place = F.struct(*IDENTITY, "first", "before", "after")
     firsts = found.groupBy("least", "digest").agg(F.min(place).alias("origin"), F.max(F.struct(*IDENTITY, "first")).alias("_top"))
     firsts = firsts.where(F.struct("origin._id", "origin._key", "origin.first") < F.col("_top")).drop("_top")
@@ -95,9 +95,12 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     """
     runs = small_side(stored(repeated_runs(docs)).withColumnsRenamed({"_id": "_run_id", "_key": "_run_key"}))
     joined = docs.join(runs, F.col("doc_id").eqNullSafe(F.col("_run_id")) & (text_key(F.col("text")) == F.col("_run_key")), "left")
-    lines = F.split(F.coalesce("text", F.lit("")), "\n")
-    kept = F.filter(lines, lambda _, i: ~F.exists("runs", lambda r: i.between(r["first"], r["last"])))
-    kept = F.when(F.col("runs").isNull(), lines).otherwise(kept)
-    out = joined.withColumn("n_lines", F.size(lines)).withColumn("n_deleted", F.col("n_lines") - F.size(kept))
-    text = F.when(F.col("n_deleted") > 0, F.array_join(kept, "\n")).otherwise(F.col("text"))
-    return out.withColumn("text", text).drop("runs", "_run_id", "_run_key")
+    body = F.coalesce("text", F.lit(""))
+    kept = F.when(F.col("runs").isNotNull(), F.filter(F.split(body, "\n"), lambda _, i: ~F.exists(
+        "runs", lambda r: i.between(r["first"], r["last"]))))
+    result = let(kept, lambda k: F.struct(F.size(k).alias("n"), F.array_join(k, "\n").alias("text")))
+    out = joined.withColumn("n_lines", F.length(body) - F.length(F.replace(body, F.lit("\n"), F.lit(""))) + 1)
+    out = out.withColumn("_kept", F.when(F.col("runs").isNotNull(), result))
+    out = out.withColumn("n_deleted", F.when(F.col("runs").isNull(), 0).otherwise(F.col("n_lines") - F.col("_kept.n")))
+    text = F.when(F.col("runs").isNull(), F.col("text")).otherwise(F.col("_kept.text"))
+    return out.withColumn("text", text).drop("runs", "_run_id", "_run_key", "_kept")
