@@ -9,7 +9,7 @@ each, in any common order.  The order here is rarest first, so that most prefixe
    a group.
 3. Each member is verified against the member that shares its prefix most and has the fewest shingles
    of its own, which joins large families of near copies without pairing them all.
-4. Groups that share a prefix shingle and whose sizes allow a link are paired, expanded to members not
+4. Groups whose sizes and shared prefix shingles allow a link are paired, expanded to members not
    yet connected, and verified.  No link between components is lost.
 """
 
@@ -92,6 +92,17 @@ def _possible(a: str, b: str, percent: int) -> Column:
     return (100 + percent) * most >= percent * (n + m)
 
 
+def _enough_in_prefixes(percent: int) -> Column:
+    """Whether two prefixes share enough for their sets to be similar.
+
+    Up to the end of the prefix that ends first, the sets share only what the prefixes do; beyond it
+    they share at most the rest of that set.
+    """
+    rest = lambda s: F.col(f"{s}.n") - _spare(F.col(f"{s}.n"), percent) - 1
+    most = F.size(F.array_intersect("x.prefix", "y.prefix")) + F.greatest(rest("x"), rest("y"))
+    return (100 + percent) * most >= percent * (F.col("x.n") + F.col("y.n"))
+
+
 def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) of set ids whose sets have the similarity."""
     side = lambda name: sets.select(F.col("set_id").alias(name), F.col("shingles").alias(f"_{name}"))
@@ -135,7 +146,7 @@ def linked_sets(members: DataFrame, percent: int) -> DataFrame:
     # A pair meets at each shingle that both prefixes have and is made at the first one only.
     first_shared = F.get(F.array_intersect("x.prefix", "y.prefix"), F.lit(0)) == F.col("x.shingle")
     pairs = posted.alias("x").join(posted.alias("y"), (F.col("x.shingle") == F.col("y.shingle")) & (
-        F.col("x.component") < F.col("y.component")) & _possible("x", "y", percent) & first_shared)
+        F.col("x.component") < F.col("y.component")) & _possible("x", "y", percent) & first_shared & _enough_in_prefixes(percent))
     pairs = pairs.select(*[F.col(f"{s}.{c}").alias(f"{s}_{c}") for s in "xy" for c in ("group", "component")])
     member = lambda s, name: units.select(F.col("group").alias(f"{s}_group"), F.col("component").alias(f"{s}_component"),
                                           F.col("set_id").alias(name))
