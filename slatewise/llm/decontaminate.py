@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from slatewise.functions.arrays import explode_once
 from slatewise.llm.text import shingle_hashes, small_side, stored, text_key
 
 SHINGLE = 5
@@ -42,13 +43,13 @@ def leaks(docs: DataFrame, items: DataFrame, threshold: float = THRESHOLD) -> Da
     index = stored(items.select("item_id", "n", F.explode("sketch").alias("shingle")))
     texts = docs.select("text").withColumn("text_key", text_key(F.col("text")))
     found = texts.select("text_key", shingle_hashes(F.col("text"), SHINGLE).alias("s"))
-    found = found.select("text_key", F.size("s").alias("_size"), F.explode("s").alias("shingle"))
+    found = explode_once(found.withColumn("_size", F.size("s")), F.col("s"), "shingle").drop("s")
     candidates = found.join(small_side(index), "shingle").where(F.col("_size") >= F.col("n") * threshold)
     candidates = stored(candidates.select("text_key", "item_id").distinct())
 
     keys = stored(candidates.select("text_key").distinct())
     suspects = texts.join(small_side(keys), "text_key", "left_semi").dropDuplicates(["text_key"])
-    suspects = suspects.select("text_key", F.explode(shingle_hashes(F.col("text"), SHINGLE)).alias("shingle"))
+    suspects = explode_once(suspects, shingle_hashes(F.col("text"), SHINGLE), "shingle").drop("text")
     full = stored(items.select("item_id", "n", F.explode("shingles").alias("shingle")))
     shared = suspects.join(small_side(full), "shingle").groupBy("text_key", "item_id", "n").agg(
         F.count("*").alias("n_shared"))

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from slatewise.functions.arrays import explode_once
 from slatewise.llm.text import let, small_side, stored, text_key, words
 
 WINDOW_WORDS = 50
@@ -58,8 +59,9 @@ def fingerprints(docs: DataFrame) -> DataFrame:
         F.sequence(F.lit(0), F.size(new) - 1), lambda at: F.get(new, at)))
     found = let(F.filter(lines, lambda x: x["n"] > 0), lambda kept: let(owners(kept), lambda owner: F.when(
         F.size(owner) >= WINDOW_WORDS, let(starts(kept), lambda first: _windows(kept, owner, first)))))
-    found = docs.select(F.col("doc_id").alias("_id"), text_key(F.col("text")).alias("_key"), F.explode(found).alias("w"))
-    return found.select(*IDENTITY, "w.*")
+    # The digest is made before the windows are dealt out, or each window would digest the whole text again.
+    found = docs.select(F.col("doc_id").alias("_id"), text_key(F.col("text")).alias("_key"), found.alias("windows"))
+    return explode_once(found, F.col("windows"), "w").select(*IDENTITY, "w.*")
 
 
 def _reach(own: Column, other: Column, numbers: Column, edge: Column) -> Column:
