@@ -18,6 +18,9 @@ from slatewise.llm.text import let, small_side, stored, text_key, words
 WINDOW_WORDS = 50
 IDENTITY = ("_id", "_key")
 
+#: Most windows that a join may copy to every executor; with their surroundings each takes up to 1 kB.
+BROADCAST_WINDOWS = 100_000
+
 
 def _windows(lines: Column, owner: Column, starts: Column) -> Column:
     """Windows of an array of lines (line number, hash): fingerprint, extent and surroundings.
@@ -81,7 +84,7 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     place = F.struct(*IDENTITY, "first", "before", "after")
     firsts = found.groupBy("least", "digest").agg(F.min(place).alias("origin"), F.max(F.struct(*IDENTITY, "first")).alias("_top"))
     firsts = firsts.where(F.struct("origin._id", "origin._key", "origin.first") < F.col("_top")).drop("_top")
-    matches = found.join(small_side(stored(firsts)), ["least", "digest"])
+    matches = found.join(small_side(stored(firsts), most=BROADCAST_WINDOWS), ["least", "digest"])
     origin = F.col("origin")
     matches = matches.where(~(F.col("_id").eqNullSafe(origin["_id"]) & (F.col("_key") == origin["_key"])
                               & (F.col("first") == origin["first"])))

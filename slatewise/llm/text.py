@@ -48,6 +48,9 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def small_side(df: DataFrame, rows: int | None = None) -> DataFrame:
-    """A stored table, marked for broadcast only when a count shows that it is small."""
-    return F.broadcast(df) if (df.count() if rows is None else rows) <= BROADCAST_ROWS else df
+def small_side(df: DataFrame, rows: int | None = None, most: int = BROADCAST_ROWS) -> DataFrame:
+    """A stored table, marked for broadcast only when a count shows that it is small.
+
+    Tables with wide rows need a lower bound than ``BROADCAST_ROWS``.
+    """
+    return F.broadcast(df) if (df.count() if rows is None else rows) <= most else df
