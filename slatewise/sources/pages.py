@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from slatewise.functions.arrays import explode_once
 from slatewise.functions.numbers import to_number
 from slatewise.functions.text import flip_name
 
@@ -42,9 +43,9 @@ def vendor_players(pages: DataFrame) -> DataFrame:
     """Player objects of each valid page: script 2, line 2 (zero-based), after the first ``=``."""
     line = F.get(_lines(F.get(F.col("scripts"), 2)), 2)
     payload = F.regexp_replace(F.regexp_extract(line, r"^[^=]*=(.*)$", 1), r"[;\s]+$", "")
-    return (with_page_scripts(pages).where("valid")
-            .select("page_id", F.col("request_date").alias("game_date"),
-                    F.explode(F.from_json(payload, VENDOR_PLAYER_SCHEMA)).alias("p")))
+    valid = with_page_scripts(pages).where("valid")
+    return explode_once(valid, F.from_json(payload, VENDOR_PLAYER_SCHEMA), "p").select(
+        "page_id", F.col("request_date").alias("game_date"), "p")
 
 
 def vendor_page_projections(pages: DataFrame) -> DataFrame:
