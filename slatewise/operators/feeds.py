@@ -28,6 +28,11 @@ def _reject(df: DataFrame, feed: str, key, game_date, reason: str) -> DataFrame:
                      F.lit(reason).alias("reason"))
 
 
+def empty_lobby_rejects(lobby: DataFrame) -> DataFrame:
+    """Snapshots without contests or without slates, as rejects."""
+    return _reject(lb.empty_lobbies(lobby), "lobby_snapshots", "snapshot_id", "game_date", "empty_lobby")
+
+
 def feed_rejects(projection_pages: DataFrame, lobby: DataFrame, result_slates: DataFrame,
                  summaries: DataFrame, source_projections: DataFrame) -> DataFrame:
     """One row per bad record and reason (repeated source rows give one reject)."""
@@ -38,8 +43,7 @@ def feed_rejects(projection_pages: DataFrame, lobby: DataFrame, result_slates: D
     parts.append(_reject(players, "projection_pages", F.col("p.player_name"), "game_date",
                          "null_import_data"))
     snaps = lb.with_game_day(lobby)
-    empty = snaps.where((F.size("contests") == 0) | (F.size("groups") == 0))
-    parts.append(_reject(empty, "lobby_snapshots", "snapshot_id", "game_date", "empty_lobby"))
+    parts.append(empty_lobby_rejects(lobby))
     groups = snaps.select(F.explode("groups").alias("g")).where(~known_slate_type("g.contest_type_id"))
     parts.append(_reject(groups, "lobby_snapshots", F.col("g.id"), local_date("g.starts_at"),
                          "unknown_slate_type"))

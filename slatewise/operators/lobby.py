@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from slatewise.functions.codes import BASKETBALL_NAME, slate_type_name
 from slatewise.functions.timefmt import LOCAL_TZ, local_date, to_local_time
+from slatewise.sources.sheets import DRAFTABLE_COLUMNS, latest_sheets, parse_draftable_sheets
 
 CONTEST_COLUMNS = ("game_date", "snapshot_id", "snapshot_ts", "contest_id", "slate_id", "name",
                    "start_local", "total_entries", "maximum_entries", "entry_fee", "total_payout")
@@ -128,6 +129,23 @@ def latest_day_contests(lobby: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
     return lobby_contests(lobby, tz).join(win, ["game_date", "snapshot_id"], "left_semi")
 
 
+def latest_day_slates(lobby: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
+    """Slates of each game day's winning snapshot."""
+    win = winning_snapshots(lobby, tz).select("game_date", "snapshot_id")
+    return lobby_slates(lobby, tz).join(win, ["game_date", "snapshot_id"], "left_semi").select(*SLATE_COLUMNS)
+
+
+def latest_day_draftables(lobby: DataFrame, sheets: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
+    """Draftable players of the slates of each game day's winning snapshot, from each slate's latest sheet.
+
+    Redelivered sheets repeat their row exactly and count once.
+    """
+    slates = latest_day_slates(lobby, tz).select("game_date", "snapshot_id", "snapshot_ts", "slate_id").distinct()
+    latest = latest_sheets(sheets).dropDuplicates(["sheet_id"])
+    return parse_draftable_sheets(latest).join(slates, "slate_id").select(
+        "game_date", "snapshot_id", "snapshot_ts", *DRAFTABLE_COLUMNS)
+
+
 def empty_lobbies(lobby: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
     """Snapshots without contests or without slates."""
     snaps = with_game_day(lobby, tz)

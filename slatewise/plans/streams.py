@@ -10,11 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from slatewise.operators import entries as en
+from slatewise.operators import feeds as fd
 from slatewise.operators import gamelog as gl
 from slatewise.operators import lobby as lb
 from slatewise.operators import money_lines as ml
 from slatewise.plans.entries import contest_directory
 from slatewise.session import job_folder
+from slatewise.sinks import write_daily
 from slatewise.sources.tables import feed_path, read_feed
 from slatewise.streaming.common import feed_stream, read_change_log, start_change_log
 
@@ -41,9 +43,20 @@ def game_log_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def lobby_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Contests of each game day's newest lobby snapshot, maintained from the snapshot stream."""
+    """Contests of each game day's newest lobby snapshot, maintained from the snapshot stream.
+
+    The job's folder gets four tables by game date: ``contests``, ``slates`` and ``draftables`` of the
+    newest snapshots, and ``rejects``, the snapshots without contests or slates.
+    """
     folder = job_folder(spark, "lobby_refresh")
-    return lb.latest_day_contests(logged_feed(spark, base_dir, "lobby_snapshots", folder, ["snapshot_id"]))
+    lobby = logged_feed(spark, base_dir, "lobby_snapshots", folder, ["snapshot_id"])
+    sheets = logged_feed(spark, base_dir, "salary_sheets", folder, ["sheet_id"])
+    contests = lb.latest_day_contests(lobby)
+    write_daily(contests, f"{folder}/contests")
+    write_daily(lb.latest_day_slates(lobby), f"{folder}/slates")
+    write_daily(lb.latest_day_draftables(lobby, sheets), f"{folder}/draftables")
+    write_daily(fd.empty_lobby_rejects(lobby), f"{folder}/rejects")
+    return spark.read.schema(contests.schema).parquet(f"{folder}/contests").select(*lb.CONTEST_COLUMNS)
 
 
 def money_line_refresh(spark: SparkSession, base_dir: str) -> DataFrame:

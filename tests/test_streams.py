@@ -7,12 +7,15 @@ import tempfile
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from slatewise.operators import entries as en
 from slatewise.operators import gamelog as gl
 from slatewise.operators import lobby as lb
 from slatewise.operators import money_lines as ml
 from slatewise.plans import entries as entry_plans
+from slatewise.plans import slates as slate_plans
+from slatewise.plans import streams
 from slatewise.sources.tables import feed_path
 from slatewise.plans.streams import MONEY_LINE_COLUMNS
 from slatewise.streaming.common import feed_stream, read_change_log, start_change_log
@@ -100,6 +103,25 @@ def test_lobby_refresh_out_of_order(spark):
     same(lb.latest_day_contests(lobby), lb.latest_day_contests(feed.rows()))
 
 
+def test_lobby_refresh_keeps_slates_draftables_and_rejects(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(streams, "job_folder", lambda *_: str(tmp_path))
+    contests = streams.lobby_refresh(spark, base())
+    lobby = spark.read.parquet(feed_path(base(), "lobby_snapshots"))
+    same(lb.latest_day_contests(lobby), contests)
+    newest = {}
+    for r in lb.lobby_game_days(lobby).collect():
+        newest[r.game_date] = max(newest.get(r.game_date, (r.snapshot_ts, r.snapshot_id)), (r.snapshot_ts, r.snapshot_id))
+    winners = [i for _, i in newest.values()]
+    slates = lb.lobby_slates(lobby).where(F.col("snapshot_id").isin(winners))
+    same(slates, spark.read.parquet(f"{tmp_path}/slates"))
+    days = slates.select("slate_id", "game_date", "snapshot_id", "snapshot_ts").distinct()
+    players = slate_plans.draftables_from_sheets(spark, base()).join(days, "slate_id")
+    assert players.count() > 0
+    same(players, spark.read.parquet(f"{tmp_path}/draftables"))
+    empty = lobby.where((F.size("contests") == 0) | (F.size("groups") == 0)).select(F.col("snapshot_id").cast("string")).distinct()
+    same(empty, spark.read.parquet(f"{tmp_path}/rejects").select(F.col("record_key").alias("snapshot_id")))
+
+
 def test_money_line_refresh_summary_first(spark):
     slates = spark.read.parquet(feed_path(base(), "result_slates"))
     summaries = spark.read.parquet(feed_path(base(), "slate_summaries"))
