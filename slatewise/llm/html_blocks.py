@@ -13,6 +13,8 @@ INLINE = frozenset(
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose text is never shown as text of the page.
 HIDDEN = frozenset("button canvas head iframe noscript object option script select style svg template textarea title".split())
+#: Elements that can stand in a head; any other one, or text, ends it.
+IN_HEAD = frozenset("base basefont bgsound head html link meta noframes noscript script style template title".split())
 #: An element that another one of the same row ends, when its own end tag is missing.
 SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 
@@ -51,6 +53,8 @@ class Blocks(HTMLParser):
         self.parts, self.linked = [], 0
 
     def handle_starttag(self, tag, attrs):
+        if tag not in IN_HEAD and self.open and (self.open[-1][0] == "head" or tag == "body" and "head" in self.around):
+            self.close_to("head")
         if tag == "br":
             self.parts.append(" ")
         if tag not in INLINE:
@@ -89,6 +93,8 @@ class Blocks(HTMLParser):
                 break
 
     def handle_data(self, data):
+        if self.open and self.open[-1][0] == "head" and data.strip():
+            self.close_to("head")
         if HIDDEN.isdisjoint(self.around):
             self.parts.append(data)
             self.linked += len(data.strip()) if "a" in self.around else 0

@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from slatewise.llm import (
-    decontaminate, html_extract, jaccard_join, license_scan, line_dedup, mixing, pitman_yor, quality_rules, secret_scan,
-    shard_tree,
+    decontaminate, html_blocks, html_extract, jaccard_join, license_scan, line_dedup, mixing, pitman_yor, quality_rules,
+    secret_scan, shard_tree,
 )
 
 DOCS = "doc_id long, text string, source string, size int, shard string, mix string"
@@ -106,10 +106,10 @@ def test_secrets_are_placed_by_characters(spark):
 
 
 def test_entropy_equals_brute_force(spark):
-    string = "abcabcabcdefghijklmnopqrstuvwxyz0123"
+    text = "abcabcabcdefghijklmnopqrstuvwxyz0123"
     bits = lambda s: -sum(c / len(s) * math.log2(c / len(s)) for c in Counter(s).values())
-    got = spark.createDataFrame([(string,)], "s string").select(secret_scan.top_entropy(F.col("s"))).first()[0]
-    assert got == pytest.approx(max(bits(string[i:i + 20]) for i in range(len(string) - 19)))
+    got = spark.createDataFrame([(text,)], "s string").select(secret_scan.top_entropy(F.col("s"))).first()[0]
+    assert got == pytest.approx(max(bits(text[i:i + 20]) for i in range(len(text) - 19)))
 
 
 def test_licences_word_for_word_and_changed(spark):
@@ -144,6 +144,13 @@ def test_main_text_of_pages(spark):
     assert {r.page_id: r.text for r in html_extract.with_main_text(df).collect()} == {1: want, 2: want, 3: "", 4: ""}
 
 
+@pytest.mark.parametrize("page", [
+    "<head><title>T</title><body><p>Shown</p>", "<head><title>T</title><meta name=a><div>Shown</div>",
+    "<head><title>T</title><a href='/'>Shown</a>", "<head><title>T</title>\nShown", "<head><noscript><img></noscript><title>T</title></head><p>Shown"])
+def test_a_head_without_end_tag_ends_where_the_page_begins(page):
+    assert [text for text, _ in html_blocks.Blocks(page).found] == ["Shown"]
+
+
 @pytest.mark.parametrize("make", [
     jaccard_join.similar_documents, jaccard_join.distinct_documents, line_dedup.without_repeats, license_scan.licences,
     mixing.mixture, pitman_yor.scored, quality_rules.good_documents, secret_scan.with_secrets])
