@@ -20,11 +20,14 @@ PATTERNS = (
 
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 WINDOW = 20
-#: Character class, pattern of its strings, and bits per character from which a window is random.
+#: Character class, pattern of its strings, and bits per character from which a window is random: 99 of 100
+#: windows of evenly drawn characters of the class reach them.
 CLASSES = (
-    ("digits", r"^[0-9]+$", 3.2),
-    ("hex", r"^[0-9a-fA-F]+$", 3.2),
-    ("mixed", r"^(?=.*[0-9])(?=.*[A-Za-z]).+$", 3.7),
+    ("digits", r"^[0-9]+$", 2.5),
+    ("hex", r"^[0-9a-fA-F]+$", 2.9),
+    ("one case", r"^(?=.*[0-9])([0-9a-z]+|[0-9A-Z]+)$", 3.4),
+    ("letters", r"^(?=.*[a-z])(?=.+[A-Z])[^0-9]+$", 3.55),
+    ("mixed", r"^(?=.*[0-9])(?=.*[A-Za-z]).+$", 3.6),
 )
 #: Strings that look random and are not secret: identifiers, placeholders, runs and paths.
 ALLOWED = (r"(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$|example|sample|placeholder|x{6}|0{8}"

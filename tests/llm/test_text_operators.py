@@ -1,6 +1,8 @@
 """Text operators on small tables built here; all texts, names and keys in them are made up for the test."""
 
 import math
+import random
+import string
 from collections import Counter
 
 import pytest
@@ -112,6 +114,17 @@ def test_entropy_equals_brute_force(spark):
     assert got == pytest.approx(max(bits(text[i:i + 20]) for i in range(len(text) - 19)))
 
 
+def test_random_strings_of_every_alphabet_are_found(spark):
+    # Random strings made up for the test.
+    draw, digits, lower = random.Random(5), string.digits, string.ascii_lowercase
+    kinds = {"digits": digits, "hex": digits + "ABCDEF", "one case": digits + lower, "letters": string.ascii_letters, "mixed": digits + string.ascii_letters}
+    rows = [(k, "".join(draw.choices(chars, k=20))) for k, chars in kinds.items() for _ in range(200)]
+    words = [("words", "Donaudampfschifffahrt"), ("words", "Einlichkeitverkeitach")]
+    found = secret_scan.with_secrets(spark.createDataFrame(rows + words, "kind string, text string")).where(
+        (F.size("random") > 0) | (F.size("known") > 0)).groupBy("kind").count().collect()
+    assert {r["kind"] for r in found if r["count"] >= 190} == set(kinds) == {r["kind"] for r in found}
+
+
 def test_licences_word_for_word_and_changed(spark):
     notice = ("Permission is hereby granted, free of charge, to any person getting a copy of this software and associated "
               "documentation files, to deal in the software without any restriction")
