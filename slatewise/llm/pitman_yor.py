@@ -25,8 +25,9 @@ from pyspark.sql import functions as F
 from slatewise.llm.text import stored
 from slatewise.llm.wordhash import Words, blocks, map_blocks
 
-#: Words with their contexts in one range of hashes, and occurrences of one of them that a part of it takes.
-RANGE_WORDS, PART_ROWS = 500_000, 50_000_000
+#: Words with their contexts in one range of hashes, and occurrences of all of them that a part of it takes
+#: (about 8 bytes each in a worker).
+RANGE_WORDS, PART_ROWS = 500_000, 20_000_000
 CONTEXTS = 256
 #: Seatings that only settle the totals, and seatings whose probabilities are averaged.
 SWEEPS, SAMPLES = 3, 4
@@ -218,6 +219,11 @@ def _gathered(rows: pa.Table) -> pa.Table:
                      "n_known": pa.array(total("n_known").round().astype(np.int64)), "base": total("base"), "score": total("score")})
 
 
+def range_parts(counts: DataFrame) -> DataFrame:
+    """(range, parts): a range whose words are in very many texts is dealt out in parts, each with the range's counts."""
+    return counts.groupBy("range").agg((F.floor(F.sum("n") / PART_ROWS) + 1).cast("int").alias("parts"))
+
+
 def scored(docs: DataFrame, smooth: float = 0.1) -> DataFrame:
     """(doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score) of every document.
 
@@ -229,9 +235,7 @@ def scored(docs: DataFrame, smooth: float = 0.1) -> DataFrame:
     counts = stored(counts.withColumn("range", _range(F.col("token"), ranges)).repartition(ranges, "range"))
     totals = settled_totals(counts.select("token", "n"))
 
-    # A word in very many texts: its range is dealt out in parts, each with the range's counts.
-    parts = counts.groupBy("range").agg((F.floor(F.max("n") / PART_ROWS) + 1).cast("int").alias("parts"))
-    parts = F.broadcast(stored(parts))
+    parts = F.broadcast(stored(range_parts(counts)))
     counted = counts.join(parts, "range").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts")
     entries = token_blocks(docs, ranges).join(parts, "range", "left").withColumn(
         "part", F.coalesce(F.pmod(F.hash("block"), "parts"), F.lit(0))).drop("parts")

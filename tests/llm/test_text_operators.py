@@ -147,6 +147,12 @@ def test_language_model_beats_smoothed_counts_on_held_out_texts(spark):
     assert one.base_score == pytest.approx(sum(math.log10(counts[w] + 0.1) - norm for w in [*texts[0][1].split(), ""]))
 
 
+def test_parts_of_a_range_follow_all_its_occurrences(spark, monkeypatch):
+    monkeypatch.setattr(pitman_yor, "PART_ROWS", 50)
+    counts = spark.createDataFrame([(0, 30), (0, 30), (0, 30), (1, 30)], "range int, n long")
+    assert {r.range: r.parts for r in pitman_yor.range_parts(counts).collect()} == {0: 2, 1: 1}
+
+
 def test_main_text_of_pages(spark):
     body = "<p>A first long paragraph of the story, with &eacute; and &amp; signs.<p>Second\n part of it, which is also long enough."
     pages = [(1, "u", f"<body><nav><a href='/'>Home</a></nav><article><h1>Title of it</h1>{body}</article><footer>(c) us</footer></body>"),
