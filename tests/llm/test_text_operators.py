@@ -3,6 +3,7 @@
 import math
 import random
 import string
+import zlib
 from collections import Counter
 
 import pytest
@@ -147,6 +148,14 @@ def test_language_model_beats_smoothed_counts_on_held_out_texts(spark):
     assert one.base_score == pytest.approx(sum(math.log10(counts[w] + 0.1) - norm for w in [*texts[0][1].split(), ""]))
 
 
+def test_language_model_tells_preceding_words_apart(spark):
+    held = [i for i in range(1000, 1100) if zlib.crc32(str(i).encode()) % 10 == 0][:2]
+    # Both orders have the same words, and the same last letter before each of them.
+    texts = [(i, "the fix blue fax " * 5) for i in range(100)] + [(held[0], "the fix blue fax " * 5), (held[1], "the fax blue fix " * 5)]
+    score = {r.doc_id: r.score for r in pitman_yor.scored(table(spark, texts)).where("held_out").collect()}
+    assert score[held[0]] > score[held[1]] + 10
+
+
 def test_parts_of_a_range_follow_all_its_occurrences(spark, monkeypatch):
     monkeypatch.setattr(pitman_yor, "PART_ROWS", 50)
     counts = spark.createDataFrame([(0, 30), (0, 30), (0, 30), (1, 30)], "range int, n long")
