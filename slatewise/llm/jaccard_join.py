@@ -49,7 +49,7 @@ def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     return keys & np.uint64((1 << HASH_BITS) - 1), starts
 
 
-def _digests(hashes: np.ndarray, starts: np.ndarray) -> pa.Array:
+def digests(hashes: np.ndarray, starts: np.ndarray) -> pa.Array:
     """A long that stands for each set; null for the empty one."""
     sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mixed(hashes + np.uint64(1)))))
     return pa.array(mixed(sums[starts[1:]] - sums[starts[:-1]]).view(np.int64), mask=starts[1:] == starts[:-1])
@@ -64,7 +64,7 @@ def sampled_sets(docs: DataFrame, size: int, share: float) -> DataFrame:
         low = hashes < bound
         ends = np.concatenate(([0], np.cumsum(low)))[starts]
         return {"doc_id": block["doc_id"], "text_key": block["text_key"], "n_shingles": pa.array(np.diff(starts), pa.int64()),
-                "set_id": _digests(hashes, starts), "sample": lists(hashes[low], ends)}
+                "set_id": digests(hashes, starts), "sample": lists(hashes[low], ends)}
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return map_blocks(docs.select("doc_id", "text", text_key(F.col("text")).alias("text_key")),
@@ -75,7 +75,7 @@ def whole_sets(texts: DataFrame, size: int) -> DataFrame:
     """(set_id, n, shingles) of each text."""
     def make(block: pa.RecordBatch) -> dict:
         hashes, starts = shingle_sets(block["text"], size)
-        return {"set_id": _digests(hashes, starts), "n": pa.array(np.diff(starts), pa.int64()),
+        return {"set_id": digests(hashes, starts), "n": pa.array(np.diff(starts), pa.int64()),
                 "shingles": lists(hashes, starts)}
     return map_blocks(texts.select("text"), "set_id long, n long, shingles array<bigint>", make)
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slatewise.llm import (
-    decontaminate, html_extract, jaccard_join, license_scan, line_dedup, mixing, pitman_yor, quality_rules, secret_scan, shard_tree,
+    decontaminate, html_extract, jaccard_join, license_scan, line_dedup, minhash_dedup, mixing, pitman_yor, quality_rules,
+    secret_scan, shard_tree,
 )
 from slatewise.llm.text import words
 
@@ -77,6 +78,11 @@ def near_duplicates(spark: SparkSession, base: str) -> DataFrame:
     return jaccard_join.similar_documents(_read(spark, base, "documents"), 3, 90).drop("text_key", "family")
 
 
+def near_copies(spark: SparkSession, base: str) -> DataFrame:
+    """Documents that link at a similarity of 0.85 over three-word shingles, and which of them to keep."""
+    return minhash_dedup.near_duplicates(_read(spark, base, "documents"), 3, 85)
+
+
 def main_texts(spark: SparkSession, base: str) -> DataFrame:
     """Main text of every web page."""
     texts = html_extract.with_main_text(_read(spark, base, "pages"))
