@@ -16,7 +16,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slatewise.llm.components import components
@@ -101,11 +101,20 @@ def own_shingles(sets: DataFrame) -> DataFrame:
     return owners.where("set_id = _last").groupBy("set_id").agg(F.count("*").alias("own"))
 
 
-def linked_sets(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def shared_bands(sets: DataFrame) -> DataFrame:
+    """(set_id, bands): the bands in which a set agrees with another one."""
+    bucket = Window.partitionBy("band").orderBy("set_id")
+    rows = sets.select("set_id", F.explode("bands").alias("band"))
+    rows = rows.withColumn("_near", F.coalesce(F.lag("set_id").over(bucket), F.lead("set_id").over(bucket)))
+    return rows.where("_near is not null").groupBy("set_id").agg(F.sort_array(F.collect_list("band")).alias("bands"))
+
+
+def linked_sets(heads: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """(node, component) of the sets that link to another one.
 
-    ``members`` has a row (band, set_id, n, own, sketch, bands) for each bucket that a set shares with another.
+    ``heads`` has a row (set_id, n, own, sketch, bands) for each set that shares a band with another.
     """
+    members = stored(heads.select("set_id", "n", "own", "sketch", F.explode("bands").alias("band")))
     centres = members.groupBy("band").agg(F.min(F.struct("own", "set_id", "n", "sketch")).alias("c")).select(F.col("band").alias("at"), "c.*")
     pairs = members.alias("m").join(centres.alias("c"), (F.col("m.band") == F.col("c.at")) & (
         F.col("m.set_id") != F.col("c.set_id")) & _promising("m", "c", percent))
@@ -115,7 +124,8 @@ def linked_sets(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     named = members.join(components(links), F.col("set_id") == F.col("node"), "left").withColumn("component", F.coalesce("component", "set_id"))
     mixed_buckets = named.groupBy("band").agg(F.min("component").alias("_a"), F.max("component").alias("_b")).where("_a < _b").select("band")
-    named = stored(named.join(mixed_buckets, "band").join(sets.select("set_id", "shingles"), "set_id"))
+    named = named.join(mixed_buckets, "band").join(heads.select("set_id", "bands"), "set_id")
+    named = stored(named.join(sets.select("set_id", "shingles"), "set_id"))
     # A pair meets in every band that both have and counts in the first one; only links leave the join.
     shared = F.size(F.array_intersect("x.shingles", "y.shingles"))
     rest = named.alias("x").join(named.alias("y"), (F.col("x.band") == F.col("y.band")) & (
@@ -137,14 +147,13 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     sets = found.where("set_id is not null").groupBy("set_id").agg(
         F.min("doc_id").alias("least"), F.min(F.struct("text_key", "n_shingles", "bands", "sketch")).alias("s"))
     sets = stored(sets.select("set_id", "least", "s.text_key", F.col("s.n_shingles").alias("n"), "s.bands", "s.sketch"))
-    bands = sets.select(F.explode("bands").alias("band")).groupBy("band").count().where("count > 1").select("band")
-    members = sets.select("set_id", "n", "sketch", "bands", F.explode("bands").alias("band")).join(bands, "band")
-    members = stored(members)
-    open_texts = stored(sets.join(members.select("set_id").distinct(), "set_id").select(F.col("text_key").alias("_key")))
+    shared = stored(shared_bands(sets))
+    open_texts = stored(sets.join(shared, "set_id").select(F.col("text_key").alias("_key")))
     texts = docs.select("text").join(small_side(open_texts), text_key(F.col("text")) == F.col("_key"), "left_semi")
     whole = stored(whole_sets(texts, size).dropDuplicates(["set_id"]))
-    members = members.join(own_shingles(whole), "set_id", "left").withColumn("own", F.coalesce("own", F.lit(0)))
-    joined = linked_sets(stored(members.where(100 * (F.col("n") - F.col("own")) >= percent * F.col("n"))), whole, percent)
+    heads = sets.select("set_id", "n", "sketch").join(shared, "set_id").join(own_shingles(whole), "set_id", "left")
+    heads = heads.withColumn("own", F.coalesce("own", F.lit(0))).where(100 * (F.col("n") - F.col("own")) >= percent * F.col("n"))
+    joined = linked_sets(stored(heads), whole, percent)
 
     named = sets.select("set_id", "least").join(joined, F.col("set_id") == F.col("node"), "left")
     named = named.withColumn("component", F.coalesce("component", "set_id"))
