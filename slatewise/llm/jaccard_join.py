@@ -114,10 +114,10 @@ def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 def prefixes(sets: DataFrame, percent: int) -> DataFrame:
     """(set_id, n, own, prefix): ``own`` counts shingles no other set has, which match nothing."""
-    rows = sets.select("set_id", "n", F.explode("shingles").alias("shingle"))
+    rows = sets.select("set_id", F.explode("shingles").alias("shingle"))
     counts = rows.groupBy("shingle").agg(F.count("*").alias("df")).where("df > 1")
-    shared = rows.join(counts, "shingle").groupBy("set_id", "n").agg(
-        F.array_sort(F.collect_list(F.struct("df", "shingle"))).alias("order"))
+    shared = rows.join(counts, "shingle").groupBy("set_id").agg(
+        F.array_sort(F.collect_list(F.struct("df", "shingle"))).alias("order")).join(sets.select("set_id", "n"), "set_id")
     own = F.col("n") - F.size("order")
     length = (_spare(F.col("n"), percent) + 1 - own).cast("int")
     return shared.withColumn("own", own).withColumn("length", length).where("length > 0").select(
