@@ -3,7 +3,7 @@
 All bigrams of all texts are joined with the positions they have in the licence templates.  A match
 at text position d and template position t votes for diagonal d - t.  A template that stands in
 a text word for word gets all its votes on one diagonal; inserted or missing words spread them
-over neighbouring diagonals, which are merged before the template's coverage is verified.
+over neighbouring diagonals, which are merged, within a bounded drift, before the template's coverage is verified.
 """
 
 from __future__ import annotations
@@ -37,7 +37,7 @@ NOTICES = {
     "this work is licensed under a creative commons attribution 4 0 international license": "cc-by",
 }
 
-#: Most words that two merged diagonals lie apart, and the least share of a notice's bigrams.
+#: Most words that a merged diagonal lies from the one it is merged with, and the least share of a notice's bigrams.
 DRIFT, COVERAGE = 4, 0.6
 
 
@@ -76,15 +76,17 @@ def licence_spans(texts: DataFrame) -> DataFrame:
     phrases = lines.where(F.col("phrase") & (F.size("ats") == F.col("grams"))).select(
         "text_key", "label", "phrase", F.col("diagonal").alias("start"), F.lit(1.0).alias("coverage"))
 
+    # Each diagonal is merged with its neighbours.  All votes of a span lie within the drift of one diagonal, so
+    # the template's words stand there in their order and over about the template's length.
     order = Window.partitionBy("text_key", "template").orderBy("diagonal")
+    near = F.flatten(F.collect_list("ats").over(order.rangeBetween(-DRIFT, DRIFT)))
+    notices = lines.where(~F.col("phrase")).withColumn("coverage", F.size(F.array_distinct(near)) / F.col("grams"))
+    notices = notices.where(F.col("coverage") >= COVERAGE)
     breaks = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(order) > DRIFT, F.lit(True))
-    notices = lines.where(~F.col("phrase")).withColumn("_new", breaks.cast("int"))
-    notices = notices.withColumn("_group", F.sum("_new").over(order)).groupBy(*template, "_group").agg(
-        F.max(F.struct(F.size("ats"), -F.col("diagonal"))).alias("_best"),
-        F.size(F.array_distinct(F.flatten(F.collect_list("ats")))).alias("_votes"))
-    notices = notices.select("text_key", "label", "phrase", (-F.col("_best.col2")).alias("start"),
-                             (F.col("_votes") / F.col("grams")).alias("coverage"))
-    return phrases.unionByName(notices.where(F.col("coverage") >= COVERAGE))
+    notices = notices.withColumn("_new", breaks.cast("int")).withColumn("_group", F.sum("_new").over(order))
+    notices = notices.groupBy(*template, "_group").agg(F.max(F.struct("coverage", F.size("ats"), -F.col("diagonal"))).alias("_best"))
+    notices = notices.select("text_key", "label", "phrase", (-F.col("_best.col3")).alias("start"), F.col("_best.coverage").alias("coverage"))
+    return phrases.unionByName(notices)
 
 
 def licences(docs: DataFrame) -> DataFrame:
@@ -101,6 +103,7 @@ def licences(docs: DataFrame) -> DataFrame:
         F.count(place).alias("n_base"), F.min(place).alias("first_word"), F.max(place).alias("last_word"),
         names(F.when(F.col("phrase"), F.col("label"))).alias("base_labels"), names(F.col("label")).alias("labels"),
         F.max("coverage").alias("score"))
-    rows = map_blocks(texts, "doc_id long, text_key string, n_words long", _word_counts)
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    rows = map_blocks(texts, f"doc_id {kind}, text_key string, n_words long", _word_counts)
     return rows.join(small_side(stored(found)), "text_key", "left").drop("text_key").na.fill(
         {"n_base": 0, "base_labels": "", "labels": "", "score": 0.0})

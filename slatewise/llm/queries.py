@@ -24,11 +24,10 @@ def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:
 def shard_assignment(spark: SparkSession, base: str, shards: int = 8) -> DataFrame:
     """Shard and slot of every document, and its shard after one more shard is added."""
     text = F.coalesce("text", F.lit(""))
-    tree = shard_tree.even_tree(shards)
     rows = _read(spark, base, "documents").select(
         "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
-        F.lit("key").alias("law"), shard_tree.shard_of(F.col("doc_id"), tree).alias("shard"),
-        shard_tree.shard_of(F.col("doc_id"), shard_tree.with_region(tree)).alias("grown_shard"))
+        F.lit("key").alias("law"), shard_tree.shard_of(F.col("doc_id"), shard_tree.even_tree(shards)).alias("shard"),
+        shard_tree.shard_of(F.col("doc_id"), shard_tree.even_tree(shards + 1)).alias("grown_shard"))
     return shard_tree.with_slots(rows).select(
         "doc_id", "size", "text_crc32", "law", "shard", F.col("slot").cast("long").alias("slot"), "grown_shard")
 

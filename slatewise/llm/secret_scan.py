@@ -29,9 +29,10 @@ CLASSES = (
     ("letters", r"^(?=.*[a-z])(?=.+[A-Z])[^0-9]+$", 3.55),
     ("mixed", r"^(?=.*[0-9])(?=.*[A-Za-z]).+$", 3.6),
 )
-#: Strings that look random and are not secret: identifiers, placeholders, runs and paths.
+#: Strings that look random and are not secret: identifiers, placeholders, runs and paths.  Repeated groups are
+#: possessive, or a very long string would exhaust the stack.
 ALLOWED = (r"(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$|example|sample|placeholder|x{6}|0{8}"
-           r"|abcdefgh|01234567|12345678|/[a-z]+/[a-z]+/|^[a-z]+([-_/][a-z]+)+$")
+           r"|abcdefgh|01234567|12345678|/[a-z]+/[a-z]+/|^[a-z]++(?:[-_/][a-z]++)++$")
 
 SPAN = "array<struct<start:int,rank:int,kind:string,end:int>>"
 
@@ -63,26 +64,26 @@ def top_entropy(string: Column) -> Column:
     """Highest Shannon entropy, in bits per character, of any 20-character window of a string.
 
     The sum of ``count * log2(count)`` is kept from window to window: the character that leaves
-    and the one that enters change one count each.  Shorter strings give null.
+    and the one that enters change one count each, so the work grows with the string's length.
+    Shorter strings give null.
     """
-    width = F.lit(WINDOW)
-    count = lambda part, char: F.length(part) - F.length(F.replace(part, char, F.lit("")))
-    first = F.substring(string, 1, WINDOW)
-    start = F.aggregate(F.array_distinct(F.split(first, "")), F.lit(0.0),
-                        lambda total, char: total + _surprise(count(first, char)))
-
-    def step(state: Column, i: Column) -> Column:
-        shared = F.substr(string, i + 1, width - 1)
-        leaves, enters = F.substr(string, i, F.lit(1)), F.substr(string, i + width, F.lit(1))
-        less, more = count(shared, leaves), count(shared, enters)
-        total = state["total"] - _surprise(less + 1) + _surprise(less) + _surprise(more + 1) - _surprise(more)
-        return let(total, lambda t: F.struct(t.alias("total"), F.least(state["least"], t).alias("least")))
-
-    slides = F.when(F.length(string) > WINDOW, F.sequence(F.lit(1), F.length(string) - WINDOW)).otherwise(
-        F.array().cast("array<int>"))
-    least = let(start, lambda s: F.aggregate(slides, F.struct(s.alias("total"), s.alias("least")), step,
-                                             lambda state: state["least"]))
-    return F.when(F.length(string) >= WINDOW, F.log2(F.lit(float(WINDOW))) - least / WINDOW)
+    count = lambda part, char: F.size(F.filter(part, lambda c: c == char))
+
+    def least(chars: Column) -> Column:
+        first = F.slice(chars, 1, WINDOW)
+        start = F.aggregate(F.array_distinct(first), F.lit(0.0), lambda total, char: total + _surprise(count(first, char)))
+
+        def step(state: Column, i: Column) -> Column:
+            shared = F.slice(chars, i + 1, WINDOW - 1)
+            less, more = count(shared, F.get(chars, i - 1)), count(shared, F.get(chars, i + WINDOW - 1))
+            change = let(less, lambda n: _surprise(n) - _surprise(n + 1)) + let(more, lambda n: _surprise(n + 1) - _surprise(n))
+            return let(state["total"] + change, lambda t: F.struct(t.alias("total"), F.least(state["least"], t).alias("least")))
+
+        slides = F.when(F.length(string) > WINDOW, F.sequence(F.lit(1), F.length(string) - WINDOW)).otherwise(
+            F.array().cast("array<int>"))
+        return let(start, lambda s: F.aggregate(slides, F.struct(s.alias("total"), s.alias("least")), step, lambda state: state["least"]))
+
+    return F.when(F.length(string) >= WINDOW, F.log2(F.lit(float(WINDOW))) - let(F.split(string, ""), least) / WINDOW)
 
 
 def _random(string: Column, _: Column) -> Column:

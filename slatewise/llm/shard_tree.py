@@ -1,9 +1,9 @@
 """Sharding by a weighted hash tree of regions, racks and shards.
 
-A row descends the tree.  At each level every child draws ``ln(u) / weight`` with ``u`` hashed from
-the row's key and the child's name, and the largest draw wins, so children get rows in proportion
-to the weight below them.  A draw depends on its own child alone: when a weight changes, rows only
-move into or out of the subtree that changed, and a new region takes rows only into itself.
+A row descends the tree: from each level it goes on to the child with the largest draw.  A shard draws
+``ln(u) / weight`` with ``u`` hashed from the row's key and the shard's number, and a rack or region draws
+what its best shard does, which is in proportion to the weight below it.  When a weight changes or a shard is
+added anywhere, rows only move into or out of that shard.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from slatewise.llm.text import let, small_side, stored
+from slatewise.llm.text import small_side, stored
 
 #: Rows numbered together when slots are given out (a power of two).
 SLOT_BLOCK_BITS = 16
@@ -27,37 +27,22 @@ def even_tree(shards: int, shards_per_rack: int = 2, racks_per_region: int = 2)
             for s in range(shards)]
 
 
-def with_region(tree: Sequence[Leaf], weight: float = 1.0) -> list[Leaf]:
-    """The tree and one more shard in a region of its own, so that rows move only to the new shard."""
-    new = max(leaf[2] for leaf in tree) + 1
-    return [*tree, (f"region-of-{new}", f"rack-of-{new}", new, weight)]
-
-
-def _descend(key: Column, leaves: Iterable[tuple[tuple, int, float]]) -> Column:
-    """Shard of a key below one node; a leaf is its remaining path, shard number and weight."""
-    children: dict[object, list] = {}
-    for path, shard, weight in leaves:
-        children.setdefault(path[0], []).append((path[1:], shard, weight))
-    below = [F.lit(v[0][1]) if not v[0][0] else _descend(key, v) for v in children.values()]
-    if len(below) == 1:
-        return below[0]
-    draws = []
-    for i, (name, v) in enumerate(children.items()):
-        u = (F.shiftrightunsigned(F.xxhash64(key, F.lit(str(name))), 11) + F.lit(0.5)) / F.lit(float(1 << 53))
-        draws.append(F.struct((F.log(u) / sum(w for _, _, w in v)).alias("draw"), F.lit(i).alias("child")))
-
-    def chosen(best: Column) -> Column:
-        out = below[-1]
-        for i in reversed(range(len(below) - 1)):
-            out = F.when(best == i, below[i]).otherwise(out)
-        return out
-
-    return let(F.array_max(F.array(*draws))["child"], chosen)
+def _largest(draws: Iterable[Column]) -> Column:
+    draws = list(draws)
+    return F.greatest(*draws) if len(draws) > 1 else draws[0]
 
 
 def shard_of(key: Column, tree: Sequence[Leaf]) -> Column:
     """Shard of a key.  Equal keys, nulls included, share a shard; weights must be positive."""
-    return _descend(key, [((region, rack, f"shard{shard}"), shard, weight) for region, rack, shard, weight in tree])
+    racks: dict[tuple[str, str], list[Column]] = {}
+    for region, rack, shard, weight in tree:
+        u = (F.shiftrightunsigned(F.xxhash64(key, F.lit(shard)), 11) + F.lit(0.5)) / F.lit(float(1 << 53))
+        draw = F.struct((F.log(u) / F.lit(float(weight))).alias("draw"), F.lit(shard).alias("shard"))
+        racks.setdefault((region, rack), []).append(draw)
+    regions: dict[str, list[Column]] = {}
+    for (region, _), draws in racks.items():
+        regions.setdefault(region, []).append(_largest(draws))
+    return _largest(map(_largest, regions.values()))["shard"]
 
 
 def with_slots(rows: DataFrame, shard: str = "shard", slot: str = "slot") -> DataFrame:

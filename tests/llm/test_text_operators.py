@@ -3,6 +3,7 @@
 import math
 import random
 import string
+import time
 import zlib
 from collections import Counter
 
@@ -71,6 +72,40 @@ def test_later_runs_of_lines_go(spark):
     assert got == {1: ("first\n" + passage, 0), 2: ("second\nend", 2), 3: (numbered(0, 30), 0), 4: (None, 0)}
 
 
+def covered_lines(texts):
+    """Lines of each text inside a run of 50 words or more that stands at an earlier place too."""
+    lines = [(i, n, line) for i, t in enumerate(texts) for n, line in enumerate((t or "").split("\n")) if line.split()]
+    at = {(i, n): k for k, (i, n, _) in enumerate(lines)}
+    out = set()
+    for a in range(len(lines)):
+        for b in range(a):
+            size = 0
+            while (a + size < len(lines) and lines[a + size][0] == lines[a][0] and lines[b + size][0] == lines[b][0]
+                   and lines[a + size][2] == lines[b + size][2]):
+                size += 1
+            if sum(len(line.split()) for _, _, line in lines[a:a + size]) >= 50:
+                out |= {lines[k][:2] for k in range(a, a + size)}
+    assert len(at) == len(lines)
+    return out
+
+
+def test_repeated_runs_equal_brute_force(spark):
+    draw = random.Random(8)
+    pool = [numbered(100 * k, 5 + k % 13) for k in range(12)]
+    texts = ["\n".join(draw.choice(("", pool[0], *pool)) if k % 9 else f"own {i} {k}" for k in range(draw.randrange(3, 40))) for i in range(40)]
+    passage = "\n".join(pool[1:9])
+    texts += [passage, "x\n" + passage + "\ny\n" + passage, "z " * 60, "z " * 60, None, "", passage * 400]
+    docs = spark.createDataFrame([(i, t, 1, 2) for i, t in enumerate(texts)], "doc_id long, text string, runs int, first int")
+    got = line_dedup.without_repeats(docs).collect()
+    gone = covered_lines(texts[:-1])
+    for row in got:
+        if row.doc_id < len(texts) - 1:
+            kept = [line for n, line in enumerate((texts[row.doc_id] or "").split("\n")) if (row.doc_id, n) not in gone]
+            words = lambda lines: [line for line in lines if line.split()]
+            assert words((row.text or "").split("\n")) == words(kept), row.doc_id
+    assert len(got) == len(texts)
+
+
 def test_quality_measures_and_verdicts(spark):
     good = "The cat and the dog went to the house that is in the old town of the king with a friend and a horse."
     texts = [(1, good), (2, "### $$$ " * 30), (3, "so it goes on " * 20), (4, None), (5, "a b")]
@@ -80,11 +115,22 @@ def test_quality_measures_and_verdicts(spark):
     assert [r.doc_id for r in quality_rules.good_documents(table(spark, texts)).collect()] == [1]
 
 
-def test_shards_move_only_to_the_new_one_and_slots_have_no_gaps(spark):
-    tree = shard_tree.even_tree(4)
-    rows = spark.range(4000).select("id", shard_tree.shard_of(F.col("id"), tree).alias("shard"),
-                                    shard_tree.shard_of(F.col("id"), shard_tree.with_region(tree)).alias("grown"))
-    assert {r.grown for r in rows.where("shard != grown").collect()} == {4}
+def test_one_more_shard_takes_rows_only_into_itself(spark):
+    trees = [shard_tree.even_tree(n) for n in range(1, 14)]
+    got = spark.range(3000).select(*[shard_tree.shard_of(F.col("id"), t).alias(f"s{len(t)}") for t in trees]).toPandas()
+    for n in range(1, 13):
+        moved = got[f"s{n}"] != got[f"s{n + 1}"]
+        assert set(got[f"s{n + 1}"][moved]) == {n} and 0.6 < moved.mean() * (n + 1) < 1.4
+
+
+def test_weights_divide_the_rows(spark):
+    tree = [("a", "r", 0, 1.0), ("a", "r", 1, 3.0), ("b", "r", 2, 4.0)]
+    counts = spark.range(8000).groupBy(shard_tree.shard_of(F.col("id"), tree).alias("shard")).count().collect()
+    assert {r.shard: round(r["count"] / 1000) for r in counts} == {0: 1, 1: 3, 2: 4}
+
+
+def test_slots_have_no_gaps(spark):
+    rows = spark.range(4000).select("id", shard_tree.shard_of(F.col("id"), shard_tree.even_tree(4)).alias("shard"))
     got = shard_tree.with_slots(rows).collect()
     for shard in range(4):
         slots = sorted(r.slot for r in got if r.shard == shard)
@@ -135,6 +181,24 @@ def test_licences_word_for_word_and_changed(spark):
                    4: (0, None, None, "", ""), 5: (0, None, None, "", "")}
 
 
+def test_words_of_a_notice_in_another_order_are_no_licence(spark):
+    notice = next(iter(license_scan.NOTICES)).split()
+    pairs = [" ".join(notice[i:i + 2]) for i in range(len(notice) - 1)]
+    texts = [("a", " filler ".join(reversed(pairs))), ("b", "so " * 50 + " ".join(notice)), ("c", " ".join(notice[:12] + ["new", "words"] + notice[12:]))]
+    docs = spark.createDataFrame(texts, "doc_id string, text string")
+    assert {r.doc_id: r.labels for r in license_scan.licences(docs).collect()} == {"a": "", "b": "mit", "c": "mit"}
+
+
+def test_very_long_strings_are_scanned_in_time(spark):
+    # Random strings made up for the test.
+    draw = random.Random(6)
+    texts = [(1, "Ab-c-def-" * 50_000), (2, "".join(draw.choices(string.ascii_letters, k=200_000))), (3, "".join(draw.choices("ab", k=1_000_000)))]
+    begin = time.monotonic()
+    found = secret_scan.with_secrets(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {r.doc_id: len(r.random) for r in found} == {1: 0, 2: 1, 3: 0}
+    assert time.monotonic() - begin < 60
+
+
 def test_language_model_beats_smoothed_counts_on_held_out_texts(spark):
     texts = [(i, " ".join(("the red fox" if (i + k) % 2 else "une belle maison") for k in range(10)) + f" name{i}") for i in range(300)]
     rows = pitman_yor.scored(table(spark, [*texts, (1000, None), (1001, "")])).collect()
