@@ -1,24 +1,29 @@
 """Streaming refresh jobs run to completion over the landed feeds.
 
-Each job logs its feeds as file streams (every file present is one delivery), processes everything
-available, stops, and returns the current table.  Logs and stream checkpoints live in a fresh folder
-under the session's shared checkpoint folder.
+Each job reads its feeds as file streams (every file present is one delivery), processes everything
+available, stops, and returns the current table.  Its tables, logs and stream checkpoints live in ``folder``:
+called again with the same one, a job reads only what has landed since.  Without it a job starts anew, in a
+fresh folder under the session's shared checkpoint folder.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from slatewise.functions.timefmt import parse_game_date
 from slatewise.operators import entries as en
 from slatewise.operators import feeds as fd
 from slatewise.operators import gamelog as gl
 from slatewise.operators import lobby as lb
 from slatewise.operators import money_lines as ml
 from slatewise.plans.entries import contest_directory
-from slatewise.session import job_folder
+from slatewise.session import ensure_rdd_checkpoint_dir, job_folder
 from slatewise.sinks import write_daily
 from slatewise.sources.tables import feed_path, read_feed
+from slatewise.streaming.boards import DraftBoard
 from slatewise.streaming.common import feed_stream, read_change_log, start_change_log
+from slatewise.streaming.tables import DatedTable, keep
 
 MONEY_LINE_COLUMNS = ("result_id", "game_date", "slate_id", "slate_type", "gpp_avg", "cash_avg", "has_summary")
 
@@ -36,19 +41,53 @@ def logged_feed(spark: SparkSession, base_dir: str, name: str, folder: str, keys
     return read_change_log(spark, f"{folder}/{name}", schema)
 
 
-def game_log_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The scored game log maintained from the box-score stream."""
-    lines = logged_feed(spark, base_dir, "box_scores", job_folder(spark, "game_log_upsert"))
-    return gl.game_log(lines, read_feed(spark, base_dir, "roster"))
+def game_log_upsert(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """The scored game log maintained from the box-score stream.
 
+    The table keeps the current line of every player and game.  A batch is merged into the dates that it
+    has lines for or that hold an earlier line of the same games; all other dates stay as they are.
+    """
+    folder = folder or job_folder(spark, "game_log_upsert")
+    feed = read_feed(spark, base_dir, "box_scores")
+    with_day = lambda lines: lines.withColumn("line_date", F.col("game_date")).withColumn("game_date", parse_game_date("game_date"))
+    as_fed = lambda lines: lines.withColumn("game_date", F.col("line_date")).drop("line_date")
+    table = DatedTable(spark, f"{folder}/lines", with_day(gl.current_lines(feed)).schema)
+
+    def merge(batch: DataFrame) -> None:
+        new = with_day(gl.current_lines(batch)).checkpoint()
+        kept = table.rows()
+        held = kept.select("player_id", "game_id", "game_date").join(new.select("player_id", "game_id"), ["player_id", "game_id"], "left_semi")
+        days = new.select("game_date").union(held.select("game_date")).distinct().checkpoint()
+        kept = kept.join(days, F.struct(kept["game_date"]).eqNullSafe(F.struct(days["game_date"])), "left_semi")
+        table.replace(with_day(gl.current_lines(as_fed(kept.unionByName(new)))), days)
+
+    keep(feed_stream(spark, feed_glob(base_dir, "box_scores"), feed.schema), f"{folder}/checkpoint", merge)
+    return gl.game_log(as_fed(table.rows()), read_feed(spark, base_dir, "roster"))
 
-def lobby_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+
+def draft_board_refresh(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """Slates of each game day's newest lobby snapshot with their draftable players, one row each.
+
+    Snapshots and salary sheets are two streams; each updates only the days that it changes.
+    """
+    folder = folder or job_folder(spark, "draft_board_refresh")
+    ensure_rdd_checkpoint_dir(spark)
+    sheets = read_feed(spark, base_dir, "salary_sheets").schema
+    board = DraftBoard(spark, folder, sheets)
+    lobby = feed_stream(spark, feed_glob(base_dir, "lobby_snapshots"), read_feed(spark, base_dir, "lobby_snapshots").schema)
+    keep(lobby, f"{folder}/snapshots", board.read_snapshots)
+    start_change_log(feed_stream(spark, feed_glob(base_dir, "salary_sheets"), sheets), f"{folder}/sheets", ["sheet_id"],
+                     then=board.read_sheets).awaitTermination()
+    return board.players.rows()
+
+
+def lobby_refresh(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
     """Contests of each game day's newest lobby snapshot, maintained from the snapshot stream.
 
     The job's folder gets four tables by game date: ``contests``, ``slates`` and ``draftables`` of the
     newest snapshots, and ``rejects``, the snapshots without contests or slates.
     """
-    folder = job_folder(spark, "lobby_refresh")
+    folder = folder or job_folder(spark, "lobby_refresh")
     lobby = logged_feed(spark, base_dir, "lobby_snapshots", folder, ["snapshot_id"])
     sheets = logged_feed(spark, base_dir, "salary_sheets", folder, ["sheet_id"])
     contests = lb.latest_day_contests(lobby)
@@ -59,15 +98,15 @@ def lobby_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.schema(contests.schema).parquet(f"{folder}/contests").select(*lb.CONTEST_COLUMNS)
 
 
-def money_line_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+def money_line_refresh(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
     """The money-line table maintained from the result-slate and summary streams."""
-    folder = job_folder(spark, "money_line_refresh")
+    folder = folder or job_folder(spark, "money_line_refresh")
     slates = logged_feed(spark, base_dir, "result_slates", folder, ["_id"])
     summaries = logged_feed(spark, base_dir, "slate_summaries", folder)
     return ml.money_lines(slates, summaries).select(*MONEY_LINE_COLUMNS)
 
 
-def entry_stream_exposure(spark: SparkSession, base_dir: str) -> DataFrame:
+def entry_stream_exposure(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
     """Lineup exposure maintained from the contest-entry stream."""
-    entries = logged_feed(spark, base_dir, "contest_entries", job_folder(spark, "entry_stream_exposure"))
+    entries = logged_feed(spark, base_dir, "contest_entries", folder or job_folder(spark, "entry_stream_exposure"))
     return en.lineup_exposure(entries, contest_directory(spark, base_dir))

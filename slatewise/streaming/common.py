@@ -23,13 +23,16 @@ def feed_stream(spark: SparkSession, path: str, schema: StructType,
 
 
 def start_change_log(feed: DataFrame, folder: str, keys=None, available_now: bool = True,
-                     processing_time: str = "12 hours"):
+                     processing_time: str = "12 hours", then=None):
     """Start logging a feed's micro-batches under ``folder``.
 
     Rows equal in ``keys`` are copies and one of a batch is kept; without keys rows are compared whole.
+    ``then`` is called with each batch after it is logged.
     """
     def keep(batch: DataFrame, batch_id: int) -> None:
         batch.dropDuplicates(keys).write.mode("overwrite").parquet(f"{folder}/log/batch={batch_id}")
+        if then and not batch.isEmpty():
+            then(batch)
 
     writer = feed.writeStream.foreachBatch(keep).option("checkpointLocation", f"{folder}/checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
