@@ -70,16 +70,18 @@ def roster_names(roster: DataFrame) -> DataFrame:
                     F.col("r.team").alias("team"), F.col("r.position").alias("position")))
 
 
-def game_log(box_scores: DataFrame, roster: DataFrame) -> DataFrame:
+def game_log(box_scores: DataFrame, roster: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Scored game log: one current line per player and game, named from the roster.
 
+    ``extra`` names further columns of the lines to keep.
+
     Lines whose date does not parse drop; so do players without a roster row
     of the same season.
     """
     lines = current_lines(box_scores).withColumn("game_date", parse_game_date("game_date"))
     lines = lines.where(F.col("game_date").isNotNull()).withColumnRenamed("min", "minutes")
     names = roster_names(roster).select("season", "player_id", "name")
-    return score_lines(lines.join(names, ["season", "player_id"], "inner")).select(*GAME_LOG_COLUMNS)
+    return score_lines(lines.join(names, ["season", "player_id"], "inner")).select(*GAME_LOG_COLUMNS, *extra)
 
 
 def first_game_per_day(log: DataFrame) -> DataFrame:

@@ -34,6 +34,11 @@ def entry_scores(spark: SparkSession, base_dir: str) -> DataFrame:
                            report.site_results(spark, base_dir))
 
 
+def contest_standings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where each entry finished in its contest, and how far behind the winner."""
+    return en.contest_standings(entry_scores(spark, base_dir))
+
+
 def entrant_money_line_hits(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per entrant and game day: entries, mean score and money-line hits."""
     scores = en.entry_scores(_entries(spark, base_dir), contest_directory(spark, base_dir),

@@ -54,10 +54,10 @@ def player_salary_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     from pyspark.sql import Window
     rows = (draftables_from_sheets(spark, base_dir)
             .join(classic_slate_keys(spark, base_dir), "slate_id")
-            .select("game_date", "name", "salary", "avg_points").distinct())
+            .select("game_date", "name", "slate_id", "salary", "avg_points"))
     daily = rows.groupBy("name", "game_date").agg(
         F.min("salary").alias("salary_min"), F.max("salary").alias("salary_max"),
-        F.max("avg_points").alias("avg_points_max"), F.count(F.lit(1)).alias("n_slates"))
+        F.max("avg_points").alias("avg_points_max"), F.count_distinct("slate_id").alias("n_slates"))
     prev = F.lag("salary_max").over(Window.partitionBy("name").orderBy("game_date"))
     return daily.withColumn("salary_change", (F.col("salary_max") - prev).cast("int"))
 

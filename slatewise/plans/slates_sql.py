@@ -149,12 +149,12 @@ CASH_LINE_SLATES_SQL = (f"WITH {MONEY_LINES_CTE}\nSELECT result_id, game_date, s
 PLAYER_SALARY_TREND_SQL = f"""WITH {LOBBY_SLATES_CTE}, {DRAFTABLES_CTE},
 classic AS (SELECT DISTINCT slate_id, game_date FROM lobby_slates WHERE slate_type = 'CLASSIC'),
 rows AS (
-  SELECT DISTINCT c.game_date, d.name, d.salary, d.avg_points
+  SELECT c.game_date, d.name, d.slate_id, d.salary, d.avg_points
   FROM draftables d JOIN classic c ON c.slate_id = d.slate_id
 ),
 daily AS (
   SELECT name, game_date, min(salary) AS salary_min, max(salary) AS salary_max,
-         max(avg_points) AS avg_points_max, count(*) AS n_slates
+         max(avg_points) AS avg_points_max, count(DISTINCT slate_id) AS n_slates
   FROM rows GROUP BY name, game_date
 )
 SELECT *, CAST(salary_max - lag(salary_max) OVER (PARTITION BY name ORDER BY game_date) AS INTEGER)

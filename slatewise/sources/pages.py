@@ -2,18 +2,16 @@
 the site's result page and colon-separated history pages.
 
 Every payload is one ``body`` string per row.  Parsing is regular-expression
-and array work inside the row, so it runs in the scan stage with no shuffle;
-only HTML entities are decoded in Python, a column batch at a time.
+and array work inside the row, so it runs in the scan stage with no shuffle.
 """
 
 from __future__ import annotations
 
-import html
+import json
+from html.entities import html5
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from slatewise.functions.arrays import explode_once
 from slatewise.functions.numbers import to_number
@@ -70,15 +68,37 @@ def vendor_page_slates(pages: DataFrame) -> DataFrame:
         .otherwise(to_number(F.col("s.importId"), "bigint")).alias("import_id"))
 
 
-@F.pandas_udf(StringType())
-def unescaped(text: pd.Series) -> pd.Series:
-    """Every named and numeric HTML entity as its character, a no-break space as a space."""
-    return text.map(lambda t: html.unescape(t).replace("\xa0", " "), na_action="ignore")
+#: Entity names that are also read without a semicolon, longest first.
+_OPEN_NAMES = sorted((n for n in html5 if not n.endswith(";")), key=len, reverse=True)
+_ENTITY = r"^(?:#[0-9]+;?|#[xX][0-9a-fA-F]+;?|[A-Za-z][A-Za-z0-9]*;|" + "|".join(_OPEN_NAMES) + ")"
+#: Code points 128 to 159 stand for the characters that Windows has there.
+_WINDOWS = {str(n): bytes([n]).decode("cp1252", "ignore") or chr(n) for n in range(128, 160)}
+
+
+def _literal_map(values: dict[str, str]) -> Column:
+    return F.from_json(F.lit(json.dumps(values)), "map<string,string>")
+
+
+def _character(code: Column) -> Column:
+    """The character of a code point (a decimal string)."""
+    number = F.conv(code, 10, 10).cast("long")
+    valid = number.between(1, 0xD7FF) | number.between(0xE000, 0x10FFFF)
+    char = F.decode(F.unhex(F.lpad(F.hex(F.when(valid, number).otherwise(0xFFFD)), 8, "0")), "UTF-32")
+    return F.coalesce(F.element_at(_literal_map(_WINDOWS), number.cast("string")), char)
 
 
 def decode_entities(text: Column) -> Column:
-    """Text with its HTML entities decoded."""
-    return unescaped(text)
+    """Text with every named and numeric HTML entity as its character, a no-break space as a space."""
+    def decoded(piece: Column) -> Column:
+        found = F.regexp_extract(piece, _ENTITY, 0)
+        name = F.regexp_replace(found, ";$", "")
+        char = (F.when(found == "", F.lit("&")).when(name.rlike("^#[xX]"), _character(F.conv(F.substring(name, 3, 1 << 30), 16, 10)))
+                .when(name.startswith("#"), _character(F.substring(name, 2, 1 << 30)))
+                .otherwise(F.coalesce(F.element_at(_literal_map(html5), found), F.concat(F.lit("&"), found))))
+        return F.concat(char, F.substr(piece, F.length(found) + 1))
+
+    pieces = F.transform(F.split(text, "&"), lambda piece, i: F.when(i == 0, piece).otherwise(decoded(piece)))
+    return F.replace(F.when(text.contains("&"), F.array_join(pieces, "")).otherwise(text), F.lit("\xa0"), F.lit(" "))
 
 
 def pre_text(body: str = "body") -> Column:
