@@ -7,7 +7,7 @@ file never stops a backfill.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slatewise.functions.codes import known_slate_type
@@ -89,6 +89,15 @@ def feed_dates(result_slates: DataFrame, projection_pages: DataFrame, result_pag
     }
 
 
+def plain_text(df: DataFrame, name: str) -> Column:
+    """A column's values as text, numbers without an exponent."""
+    text = F.col(name).cast("string")
+    if df.schema[name].dataType.typeName() not in ("double", "float"):
+        return text
+    digits = F.regexp_replace(text.try_cast("decimal(38,18)").cast("string"), r"(\.\d+?)0*$", "$1")
+    return F.when(text.contains("E"), F.coalesce(digits, text)).otherwise(text)
+
+
 def describe_columns(df: DataFrame) -> DataFrame:
     """Per column: non-NULL values, distinct values, most frequent value and its count.
 
@@ -96,7 +105,7 @@ def describe_columns(df: DataFrame) -> DataFrame:
     smallest text.  Counts per (column, value) aggregate map-side first.
     """
     cells = df.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
+        F.struct(F.lit(c).alias("column_name"), plain_text(df, c).alias("value"))
         for c in df.columns])).alias("cell")).select("cell.*").where(F.col("value").isNotNull())
     counts = cells.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
     top = F.min(F.struct((-F.col("n")).alias("neg"), F.col("value"))).alias("top")

@@ -34,10 +34,10 @@ def feed_glob(base_dir: str, name: str) -> str:
     return path[:-1] + "[" + path[-1] + "]"
 
 
-def logged_feed(spark: SparkSession, base_dir: str, name: str, folder: str, keys=None) -> DataFrame:
+def logged_feed(spark: SparkSession, base_dir: str, name: str, folder: str, keys=None, once: bool = False) -> DataFrame:
     """Log everything available of a feed and return the logged rows."""
     schema = read_feed(spark, base_dir, name).schema
-    start_change_log(feed_stream(spark, feed_glob(base_dir, name), schema), f"{folder}/{name}", keys).awaitTermination()
+    start_change_log(feed_stream(spark, feed_glob(base_dir, name), schema), f"{folder}/{name}", keys, once=once).awaitTermination()
     return read_change_log(spark, f"{folder}/{name}", schema)
 
 
@@ -91,22 +91,39 @@ def lobby_refresh(spark: SparkSession, base_dir: str, folder: str | None = None)
     lobby = logged_feed(spark, base_dir, "lobby_snapshots", folder, ["snapshot_id"])
     sheets = logged_feed(spark, base_dir, "salary_sheets", folder, ["sheet_id"])
     contests = lb.latest_day_contests(lobby)
-    write_daily(contests, f"{folder}/contests")
-    write_daily(lb.latest_day_slates(lobby), f"{folder}/slates")
-    write_daily(lb.latest_day_draftables(lobby, sheets), f"{folder}/draftables")
-    write_daily(fd.empty_lobby_rejects(lobby), f"{folder}/rejects")
+    write_daily(contests, f"{folder}/contests", whole=True)
+    write_daily(lb.latest_day_slates(lobby), f"{folder}/slates", whole=True)
+    write_daily(lb.latest_day_draftables(lobby, sheets), f"{folder}/draftables", whole=True)
+    write_daily(fd.empty_lobby_rejects(lobby), f"{folder}/rejects", whole=True)
     return spark.read.schema(contests.schema).parquet(f"{folder}/contests").select(*lb.CONTEST_COLUMNS)
 
 
 def money_line_refresh(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
-    """The money-line table maintained from the result-slate and summary streams."""
+    """The money-line table maintained from the result-slate and summary streams.
+
+    A batch rewrites the dates of its slates, or of the slates that its summaries belong to, and no others.
+    """
     folder = folder or job_folder(spark, "money_line_refresh")
-    slates = logged_feed(spark, base_dir, "result_slates", folder, ["_id"])
-    summaries = logged_feed(spark, base_dir, "slate_summaries", folder)
-    return ml.money_lines(slates, summaries).select(*MONEY_LINE_COLUMNS)
+    ensure_rdd_checkpoint_dir(spark)
+    feeds = {name: read_feed(spark, base_dir, name).schema for name in ("result_slates", "slate_summaries")}
+    logged = lambda name: read_change_log(spark, f"{folder}/{name}", feeds[name])
+    empty = ml.money_lines(*[spark.createDataFrame([], schema) for schema in feeds.values()])
+    table = DatedTable(spark, f"{folder}/money_lines", empty.select(*MONEY_LINE_COLUMNS).schema)
+
+    def rebuild(slates: DataFrame) -> None:
+        days = slates.select(F.col("feed_date").alias("game_date")).distinct().checkpoint()
+        kept = logged("result_slates").join(days, F.col("feed_date") == F.col("game_date"), "left_semi")
+        wanted = logged("slate_summaries").join(kept, F.col("summary_id") == F.col("_id"), "left_semi")
+        table.replace(ml.money_lines(kept, wanted).select(*MONEY_LINE_COLUMNS), days)
+
+    updates = {"result_slates": rebuild, "slate_summaries": lambda batch: rebuild(
+        logged("result_slates").join(batch, F.col("_id") == F.col("summary_id"), "left_semi"))}
+    for name, schema in feeds.items():
+        start_change_log(feed_stream(spark, feed_glob(base_dir, name), schema), f"{folder}/{name}", then=updates[name]).awaitTermination()
+    return table.rows()
 
 
 def entry_stream_exposure(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
     """Lineup exposure maintained from the contest-entry stream."""
-    entries = logged_feed(spark, base_dir, "contest_entries", folder or job_folder(spark, "entry_stream_exposure"))
+    entries = logged_feed(spark, base_dir, "contest_entries", folder or job_folder(spark, "entry_stream_exposure"), ["entry_id"], once=True)
     return en.lineup_exposure(entries, contest_directory(spark, base_dir))

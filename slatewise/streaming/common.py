@@ -23,14 +23,19 @@ def feed_stream(spark: SparkSession, path: str, schema: StructType,
 
 
 def start_change_log(feed: DataFrame, folder: str, keys=None, available_now: bool = True,
-                     processing_time: str = "12 hours", then=None):
+                     processing_time: str = "12 hours", then=None, once: bool = False):
     """Start logging a feed's micro-batches under ``folder``.
 
     Rows equal in ``keys`` are copies and one of a batch is kept; without keys rows are compared whole.
-    ``then`` is called with each batch after it is logged.
+    With ``once``, rows whose keys an earlier batch has logged are left out.  ``then`` is called with each
+    batch after it is logged.
     """
     def keep(batch: DataFrame, batch_id: int) -> None:
-        batch.dropDuplicates(keys).write.mode("overwrite").parquet(f"{folder}/log/batch={batch_id}")
+        rows = batch.dropDuplicates(keys)
+        if once:
+            logged = read_change_log(batch.sparkSession, folder, batch.schema, before=batch_id).select(*keys)
+            rows = rows.join(logged, keys, "left_anti").select(*batch.columns)
+        rows.write.mode("overwrite").parquet(f"{folder}/log/batch={batch_id}")
         if then and not batch.isEmpty():
             then(batch)
 
@@ -39,9 +44,11 @@ def start_change_log(feed: DataFrame, folder: str, keys=None, available_now: boo
     return writer.start()
 
 
-def read_change_log(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """All logged rows of a feed; none before its first batch."""
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/log")
-    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{folder}/log").select(*schema.fieldNames())
+def read_change_log(spark: SparkSession, folder: str, schema: StructType, before: int | None = None) -> DataFrame:
+    """All logged rows of a feed, or those of the batches before one; none before its first batch."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/log/batch=*")
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path) or []
+    folders = [f.getPath().toString() for f in found]
+    if before is not None:
+        folders = [f for f in folders if int(f.rsplit("=", 1)[1]) < before]
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from slatewise.operators import gamelog as gl
 from slatewise.operators import lobby as lb
+from slatewise.plans import entries
 from slatewise.plans import slates, streams
 from tests.test_streams import base, same, split_by
 
@@ -71,3 +72,25 @@ def test_draft_board_follows_the_newest_snapshot_and_sheet(spark, tmp_path):
     want = days.join(players.drop("game_date", "snapshot_id"), "slate_id", "left").select(*board.columns)
     same(want, board)
     assert board.where(F.col("sheet_id").isNotNull()).count() > 0
+
+
+def test_money_lines_rewrite_only_dates_of_new_summaries(spark, tmp_path):
+    landing, folder = Landing(tmp_path / "feeds"), str(tmp_path / "kept")
+    landing.land("result_slates", source("result_slates"))
+    landing.land("slate_summaries", source("slate_summaries").slice(1))
+    streams.money_line_refresh(spark, landing.root, folder)
+    landing.land("slate_summaries", source("slate_summaries").slice(0, 1))
+    lines = streams.money_line_refresh(spark, landing.root, folder)
+    same(slates.money_lines(spark, base()).select(*lines.columns), lines)
+    assert len(versions(f"{folder}/money_lines")[-1]) <= 1
+
+
+def test_entries_delivered_again_are_kept_once(spark, tmp_path):
+    landing, folder = Landing(tmp_path / "feeds"), str(tmp_path / "kept")
+    landing.land("lobby_snapshots", source("lobby_snapshots"))
+    for _ in range(2):
+        landing.land("contest_entries", source("contest_entries"))
+        exposure = streams.entry_stream_exposure(spark, landing.root, folder)
+    same(entries.lineup_exposure(spark, base()), exposure)
+    ids = spark.read.parquet(f"{folder}/contest_entries/log").select("entry_id")
+    assert ids.count() == ids.distinct().count()

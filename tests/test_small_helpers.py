@@ -52,3 +52,9 @@ def test_explode_once_drops_empty_and_null_arrays(spark):
     rows = explode_once(df, F.split("t", " "), "word")
     assert sorted((r["id"], r["word"]) for r in rows.collect()) == [(1, "a"), (1, "b")]
     assert rows._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
+
+
+def test_profiled_numbers_have_no_exponent(spark):
+    from slatewise.operators.feeds import describe_columns
+    df = spark.createDataFrame([(0.0005, 12345678.5, 2.0, 5)], "a double, b double, c double, d int")
+    assert {r.column_name: r.top_value for r in describe_columns(df).collect()} == {"a": "0.0005", "b": "12345678.5", "c": "2.0", "d": "5"}
