@@ -4,9 +4,9 @@ Two sets with Jaccard similarity t or more share a shingle among the first ``n -
 each, in any common order.  The order here is rarest first, so that most prefixes match nothing:
 
 1. Documents with the same set are one member.  A member with more shingles of its own than a
-   partner may lack is out; a tenth to a third of all hashes, the same ones everywhere, decides that.
-2. The other members' shingles are counted and ordered.  Members with the same prefix and size form
-   a group.
+   partner may lack is out; a fixed part of all hashes, the low ones, decides that.
+2. The other members' low hashes are counted and ordered, and the rest follow by value.  Prefixes
+   hardly ever reach the rest, so it isn't counted.  Members with the same prefix and size form a group.
 3. Each member is verified against the member that shares its prefix most and has the fewest shingles
    of its own, which joins large families of near copies without pairing them all.
 4. Groups whose sizes and shared prefix shingles allow a link are paired, expanded to members not
@@ -55,9 +55,14 @@ def digests(hashes: np.ndarray, starts: np.ndarray) -> pa.Array:
     return pa.array(mixed(sums[starts[1:]] - sums[starts[:-1]]).view(np.int64), mask=starts[1:] == starts[:-1])
 
 
-def sampled_sets(docs: DataFrame, size: int, share: float) -> DataFrame:
-    """(doc_id, text_key, n_shingles, set_id, sample): the sample has the hashes below a fixed bound."""
-    bound = np.uint64(min(1.0, share) * (1 << HASH_BITS))
+def low_bound(percent: int) -> int:
+    """Hashes below this are low: a little over twice the part that linked sets may lack."""
+    return int(min(1.0, 2.2 * (100 - percent) / 100) * (1 << HASH_BITS))
+
+
+def sampled_sets(docs: DataFrame, size: int, low_hashes: int) -> DataFrame:
+    """(doc_id, text_key, n_shingles, set_id, sample): the sample has the hashes below ``low_hashes``."""
+    bound = np.uint64(low_hashes)
 
     def make(block: pa.RecordBatch) -> dict:
         hashes, starts = shingle_sets(block["text"], size)
@@ -105,23 +110,35 @@ def _enough_in_prefixes(percent: int) -> Column:
 
 def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) of set ids whose sets have the similarity."""
+    pairs = stored(pairs.select("a", "b"))
+    count = pairs.count()
     side = lambda name: sets.select(F.col("set_id").alias(name), F.col("shingles").alias(f"_{name}"))
-    both = pairs.select("a", "b").join(side("a"), "a").join(side("b"), "b")
+    # Few pairs go to the sets, so that only sets in a pair are shuffled, and those of the left side once.
+    right = side("b").join(small_side(pairs.select("b").distinct(), count), "b", "left_semi")
+    both = side("a").join(small_side(pairs, count), "a").join(right, "b")
     shared = F.size(F.array_intersect("_a", "_b"))
     return both.withColumn("_shared", shared).where(
         100 * F.col("_shared") >= percent * (F.size("_a") + F.size("_b") - F.col("_shared"))).select("a", "b")
 
 
 def prefixes(sets: DataFrame, percent: int) -> DataFrame:
-    """(set_id, n, own, prefix): ``own`` counts shingles no other set has, which match nothing."""
-    rows = sets.select("set_id", F.explode("shingles").alias("shingle"))
+    """(set_id, n, own, prefix): ``own`` counts low hashes no other set has, which match nothing.
+
+    The order is low hashes by how many sets have them, then all others by value.
+    """
+    bound, length = low_bound(percent), _spare(F.col("n"), percent) + 1
+    low = F.filter("shingles", lambda h: h < bound)
+    rows = sets.select("set_id", F.explode(low).alias("shingle"))
     counts = rows.groupBy("shingle").agg(F.count("*").alias("df")).where("df > 1")
     shared = rows.join(counts, "shingle").groupBy("set_id").agg(
-        F.array_sort(F.collect_list(F.struct("df", "shingle"))).alias("order")).join(sets.select("set_id", "n"), "set_id")
-    own = F.col("n") - F.size("order")
-    length = (_spare(F.col("n"), percent) + 1 - own).cast("int")
-    return shared.withColumn("own", own).withColumn("length", length).where("length > 0").select(
-        "set_id", "n", "own", F.slice("order.shingle", F.lit(1), F.col("length")).alias("prefix"))
+        F.array_sort(F.collect_list(F.struct("df", "shingle")))["shingle"].alias("order"))
+    # Hashes are sorted by value, so those that a prefix takes beyond the low ones come right after them.
+    sizes = sets.select("set_id", "n", F.size(low).alias("low"), "shingles").select(
+        "set_id", "n", "low", F.slice("shingles", F.col("low") + 1, F.greatest(length - F.col("low"), F.lit(0)).cast("int")).alias("rest"))
+    ordered = sizes.join(shared, "set_id", "left").withColumn("order", F.coalesce("order", F.array().cast("array<bigint>")))
+    ordered = ordered.withColumn("own", F.col("low") - F.size("order"))
+    return ordered.withColumn("length", (length - F.col("own")).cast("int")).where("length > 0").select(
+        "set_id", "n", "own", F.slice(F.concat("order", "rest"), F.lit(1), F.col("length")).alias("prefix"))
 
 
 def linked_sets(members: DataFrame, percent: int) -> DataFrame:
@@ -162,24 +179,29 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     A document without words links with nothing and keeps its own id.  ``family`` is equal for the
     documents of a component even if their ids are null or repeated, and null without words.
     """
-    found = stored(sampled_sets(docs, size, 2.2 * (100 - percent) / 100))
-    sampled = found.where("set_id is not null").select("set_id", F.explode("sample").alias("shingle"))
-    owners = sampled.groupBy("shingle").agg(F.min("set_id").alias("set_id"), F.max("set_id").alias("_last"))
+    sampled = sampled_sets(docs, size, low_bound(percent))
+    # The sample is made again rather than stored: it is as large as the texts.
+    found = stored(sampled.drop("sample"))
+    owners = sampled.where("set_id is not null").select("set_id", F.explode("sample").alias("shingle")).groupBy("shingle").agg(
+        F.min("set_id").alias("set_id"), F.max("set_id").alias("_last"))
     own = owners.where("set_id = _last").groupBy("set_id").agg(F.count("*").alias("own"))
-    sets = found.where("set_id is not null").groupBy("set_id").agg(
-        F.first("n_shingles").alias("n"), F.min("text_key").alias("text_key"))
-    open_sets = sets.where(100 * F.col("n") >= percent * (F.col("n") + 1)).join(own, "set_id", "left")
-    open_sets = stored(open_sets.where(F.coalesce("own", F.lit(0)) <= _spare(F.col("n"), percent)).select(
-        F.col("text_key").alias("_key")))
-    texts = docs.select("text").join(small_side(open_sets), text_key(F.col("text")) == F.col("_key"), "left_semi")
-    members = whole_sets(texts, size).dropDuplicates(["set_id"])
+    rows = found.where("set_id is not null").groupBy("set_id", "doc_id", "text_key").agg(
+        F.first("n_shingles").alias("n"), F.count("*").alias("rows"))
+    sets = rows.groupBy("set_id").agg(F.min(F.struct("doc_id", "text_key", "n", "rows")).alias("one"))
+    open_sets = sets.where(100 * F.col("one.n") >= percent * (F.col("one.n") + 1)).join(own, "set_id", "left")
+    open_sets = small_side(stored(open_sets.where(F.coalesce("own", F.lit(0)) <= _spare(F.col("one.n"), percent)).select(
+        F.col("one.doc_id").alias("_id"), F.col("one.text_key").alias("_key"), F.col("one.rows").alias("_rows"))))
+    texts = lambda which: docs.select("doc_id", "text").join(
+        open_sets.where(which), F.col("doc_id").eqNullSafe(F.col("_id")) & (text_key(F.col("text")) == F.col("_key")), "left_semi")
+    # One row stands for each set; only rows that are there twice have to be told apart.
+    members = whole_sets(texts("_rows = 1"), size).union(whole_sets(texts("_rows > 1"), size).dropDuplicates(["set_id"]))
     joined = linked_sets(members, percent)
 
     least = found.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("_least"), F.count("*").alias("_rows"))
     least = least.join(joined, F.col("set_id") == F.col("node"), "left").withColumn("component", F.coalesce("component", "set_id"))
     named = least.groupBy("component").agg(F.min("_least").alias("component_id"), F.sum("_rows").alias("_all"))
     named = least.join(named.where("_all > 1"), "component").select(F.col("set_id").alias("_set"), "component_id", "component")
-    out = found.drop("sample").join(small_side(stored(named)), F.col("set_id") == F.col("_set"), "left")
+    out = found.join(small_side(stored(named)), F.col("set_id") == F.col("_set"), "left")
     return out.select("doc_id", "text_key", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
                       F.coalesce("component", "set_id").alias("family"))
 
