@@ -39,6 +39,11 @@ def contest_standings(spark: SparkSession, base_dir: str) -> DataFrame:
     return en.contest_standings(entry_scores(spark, base_dir))
 
 
+def lineup_duplication(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many rivals entered the same eight players, or all but one, and would share the prize."""
+    return en.lineup_duplication(_entries(spark, base_dir))
+
+
 def entrant_money_line_hits(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per entrant and game day: entries, mean score and money-line hits."""
     scores = en.entry_scores(_entries(spark, base_dir), contest_directory(spark, base_dir),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from slatewise.operators import gamelog as gl
 from slatewise.operators import lineups as lu
+from slatewise.operators import matchups as mu
 from slatewise.operators import regression as rg
 from slatewise.operators import report as rp
 from slatewise.operators import research as rs
@@ -46,6 +47,16 @@ def teammate_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
     return rs.teammate_correlation(_games(spark, base_dir))
 
 
+def opponent_difficulty(spark: SparkSession, base_dir: str, penalty: float = 1.0) -> DataFrame:
+    """How many points more or fewer each position scores against each opponent, the players' own level aside."""
+    return mu.opponent_difficulty(_games(spark, base_dir), read_feed(spark, base_dir, "roster"), penalty)
+
+
+def absence_boost(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much more each player scores and plays when a certain teammate is out."""
+    return mu.absence_boost(_games(spark, base_dir))
+
+
 def player_crosswalk(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every spelling of a name in six feeds with the roster player it stands for."""
     feeds = {
