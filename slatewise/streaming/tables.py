@@ -38,8 +38,9 @@ class DatedTable:
         kept = StructType([f for f in self.schema if f.name != "game_date"]).add("_gone", "boolean").add(
             "version", "long").add("game_date", "date")
         every = self.spark.read.schema(kept).option("basePath", self.folder).parquet(*folders)
-        newest = every.groupBy("game_date").agg(F.max("version").alias("version"))
-        return every.join(F.broadcast(newest), ["game_date", "version"]).where("not _gone").select(*self.schema.fieldNames())
+        newest = every.groupBy(F.col("game_date").alias("_date")).agg(F.max("version").alias("_newest"))
+        current = every["game_date"].eqNullSafe(F.col("_date")) & (every["version"] == F.col("_newest"))
+        return every.join(F.broadcast(newest), current).where("not _gone").select(*self.schema.fieldNames())
 
     def replace(self, rows: DataFrame, dates: DataFrame) -> None:
         """Replace the rows of ``dates`` (game_date), which may have none any more, by ``rows``."""
