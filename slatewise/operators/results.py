@@ -53,10 +53,13 @@ def daily_results(first_games: DataFrame, salaries: DataFrame) -> DataFrame:
 
     A player with two classic salaries gives two rows; one with none keeps a
     NULL salary.  Dates without any salary row give nothing.
+
+    Salaries come out of nested lists, so there are far more of them than the size
+    of their files suggests: both sides are shuffled, neither is broadcast.
     """
     dates = salaries.select("game_date").distinct()
     games = first_games.join(dates, "game_date", "left_semi")
-    return (games.join(salaries, ["game_date", "name"], "left")
+    return (games.join(salaries.hint("merge"), ["game_date", "name"], "left")
             .select("game_date", "name", "salary", "dkp", "minutes", "pts", "ast", "reb",
                     "stl", "blk", "tov"))
 
