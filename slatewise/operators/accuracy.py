@@ -58,10 +58,13 @@ def with_results_per_day(results: DataFrame) -> DataFrame:
 
 
 def match_projections(projections: DataFrame, results: DataFrame) -> DataFrame:
-    """Pair each projection with the actual score on (game_date, name); all pairings count."""
+    """Pair each projection with the actual score on (game_date, name); all pairings count.
+
+    Both sides grow with players and dates, so they are shuffled and neither is broadcast.
+    """
     extra = [RESULTS_PER_DAY] if RESULTS_PER_DAY in results.columns else []
     return (projections.select("model", "game_date", "name", "proj")
-            .join(results.select("game_date", "name", "dkp", "salary", *extra), ["game_date", "name"])
+            .join(results.select("game_date", "name", "dkp", "salary", *extra).hint("merge"), ["game_date", "name"])
             .select("model", "game_date", "name", "proj", "dkp", "salary", *extra))
 
 
