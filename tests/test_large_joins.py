@@ -2,7 +2,7 @@
 
 import datetime
 
-from slatewise.operators import accuracy, results
+from slatewise.operators import accuracy, lineups, results
 
 DAY = datetime.date(2031, 1, 7)
 
@@ -37,3 +37,18 @@ def test_matched_projections_shuffle_results(spark, capsys):
     found = accuracy.match_projections(projected(spark), actual(spark))
     assert joins_by_name(found, capsys) == ["SortMerge"]
     assert [(r.proj, r.dkp) for r in found.collect()] == [(30.0, 31.5)]
+
+
+def test_player_pool_and_lineup_scores_shuffle_names(spark, capsys):
+    draftables = spark.createDataFrame(
+        [(1, 101, "Ada Stone", "PG/SG", 5000, "AAAA", "AAAA@BBBB", 29.0)],
+        "slate_id long, dk_id long, name string, position string, salary int, team string, game_info string, avg_points double")
+    slates = spark.createDataFrame([(1, DAY, "CLASSIC")], "slate_id long, game_date date, slate_type string")
+    pool = lineups.build_player_pool(projected(spark), draftables, slates)
+    assert joins_by_name(pool, capsys) == ["SortMerge"]
+    assert sorted(r.position for r in pool.collect()) == ["PG", "SG"]
+    chosen = spark.createDataFrame([("vendor", DAY, 1, 1, ["Ada Stone", "Bo Reed"])],
+                                   "model string, game_date date, slate_id long, rank int, names array<string>")
+    scores = lineups.score_lineups(chosen, actual(spark))
+    assert joins_by_name(scores, capsys) == ["SortMerge"]
+    assert [r.score for r in scores.collect()] == [31.5]
