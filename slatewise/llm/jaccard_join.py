@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slatewise.llm.components import components
@@ -133,6 +133,19 @@ def prefixes(sets: DataFrame, percent: int) -> DataFrame:
         "set_id", "n", "own", F.slice("order.shingle", F.lit(1), F.col("length")).alias("prefix"))
 
 
+def meeting_points(heads: DataFrame) -> DataFrame:
+    """``heads`` with a row for each ``shingle`` of its prefix that another component has in one, too.
+
+    Most shingles of a prefix stay within a component.  Only ids are shuffled to find the others, and only
+    these get a row that carries the whole prefix.
+    """
+    posted = heads.select("group", "component", F.explode("prefix").alias("shingle"))
+    everywhere = Window.partitionBy("shingle")
+    posted = posted.withColumns({"_least": F.min("component").over(everywhere), "_most": F.max("component").over(everywhere)})
+    shared = posted.where("_least < _most").groupBy("group", "component").agg(F.collect_list("shingle").alias("_shared"))
+    return heads.join(shared, ["group", "component"]).withColumn("shingle", F.explode("_shared")).drop("_shared")
+
+
 def linked_sets(members: DataFrame, percent: int) -> DataFrame:
     """(node, component) over ids of sets that link to another set."""
     sets = stored(members)
@@ -149,9 +162,8 @@ def linked_sets(members: DataFrame, percent: int) -> DataFrame:
     # A unit is the members of a group that are connected already; only different components meet.
     units = stored(heads.join(joined, F.col("set_id") == F.col("node"), "left").withColumn(
         "component", F.coalesce("component", "set_id")).drop("node"))
-    heads_of = units.groupBy("group", "component").agg(F.first("n").alias("n"), F.first("own").alias("own"),
-                                                       F.first("prefix").alias("prefix"))
-    posted = heads_of.withColumn("shingle", F.explode("prefix"))
+    posted = meeting_points(units.groupBy("group", "component").agg(
+        F.first("n").alias("n"), F.first("own").alias("own"), F.first("prefix").alias("prefix")))
     # A pair meets at each shingle that both prefixes have and is made at the first one only.
     first_shared = F.get(F.array_intersect("x.prefix", "y.prefix"), F.lit(0)) == F.col("x.shingle")
     pairs = posted.alias("x").join(posted.alias("y"), (F.col("x.shingle") == F.col("y.shingle")) & (

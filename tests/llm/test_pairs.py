@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from slatewise.llm import hard_negatives, minhash_dedup
+from slatewise.llm import hard_negatives, jaccard_join, minhash_dedup
 
 VECTORS = "id long, label int, vector array<double>, score string"
 
@@ -73,3 +73,9 @@ def test_pairs_are_given_up_by_posterior_probability():
 def test_tables_without_words(spark, docs):
     df = spark.createDataFrame(docs, "doc_id long, text string")
     assert [tuple(r) for r in minhash_dedup.near_duplicates(df).collect()] == [(i, 0, i, True) for i, _ in docs]
+
+
+def test_prefixes_go_only_to_shingles_of_several_components(spark):
+    heads = spark.createDataFrame([(1, 10, [5, 6, 7]), (2, 10, [5, 6]), (3, 20, [7, 8])], "group long, component long, prefix array<long>")
+    found = jaccard_join.meeting_points(heads).collect()
+    assert sorted((r.group, r.shingle, r.prefix) for r in found) == [(1, 7, [5, 6, 7]), (3, 7, [7, 8])]
