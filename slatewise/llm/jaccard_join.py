@@ -56,8 +56,8 @@ def digests(hashes: np.ndarray, starts: np.ndarray) -> pa.Array:
 
 
 def low_bound(percent: int) -> int:
-    """Hashes below this are low: a little over twice the part that linked sets may lack."""
-    return int(min(1.0, 2.2 * (100 - percent) / 100) * (1 << HASH_BITS))
+    """Hashes below this are low: over one and a half times the part that linked sets may lack."""
+    return int(min(1.0, 1.6 * (100 - percent) / 100) * (1 << HASH_BITS))
 
 
 def sampled_sets(docs: DataFrame, size: int, low_hashes: int) -> DataFrame:
