@@ -28,6 +28,13 @@ def directory(spark):
     return spark.createDataFrame([(7, DAY, 70)], "contest_id long, game_date date, slate_id long")
 
 
+def test_duplication_shuffles_entries_once(spark, capsys):
+    found = entries.lineup_duplication(entered(spark))
+    assert shuffles(found, capsys) == [["contest_id"]]
+    assert sorted((r.entry_id, r.n_players, r.n_same, r.n_same_own, r.n_near) for r in found.collect()) == [
+        (1, 8, 1, 0, 1), (2, 8, 1, 0, 1), (3, 8, 0, 0, 2), (4, 7, None, None, None)]
+
+
 def test_exposure_shuffles_whole_lineups(spark, capsys):
     found = entries.lineup_exposure(entered(spark), directory(spark))
     assert not any("slot_value" in keys for keys in shuffles(found, capsys))
