@@ -41,3 +41,11 @@ def test_exposure_shuffles_whole_lineups(spark, capsys):
     got = {(r.entrant, r.slot_value): (r["count"], r.exposure) for r in found.collect()}
     assert got["bob", "P1 (1)"] == (2, 2 / 3) and got["bob", "P9 (9)"] == (2, 2 / 3) and got["ann", "P1 (1)"] == (1, 1.0)
     assert ("bob", None) not in got
+
+
+def test_slots_carry_only_ids_to_the_results(spark, capsys):
+    results = spark.createDataFrame([(DAY, f"P{i}", float(i)) for i in range(1, 9)], "game_date date, name string, dk_points double")
+    found = entries.entry_scores(entered(spark), directory(spark), results)
+    assert not any("entrant" in keys for keys in shuffles(found, capsys))
+    assert sorted((r.entry_id, r.n_players, r.score, r.n_unmatched) for r in found.collect()) == [
+        (1, 8, 36.0, 0), (2, 8, 36.0, 0), (3, 8, 28.0, 1), (4, 7, 27.0, 1)]
