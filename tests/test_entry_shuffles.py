@@ -4,6 +4,7 @@ import datetime
 import re
 
 from slatewise.operators import entries
+from slatewise.plans import entries as jobs
 
 DAY = datetime.date(2031, 1, 7)
 NOW = datetime.datetime(2031, 1, 7, 12)
@@ -49,3 +50,12 @@ def test_slots_carry_only_ids_to_the_results(spark, capsys):
     assert not any("entrant" in keys for keys in shuffles(found, capsys))
     assert sorted((r.entry_id, r.n_players, r.score, r.n_unmatched) for r in found.collect()) == [
         (1, 8, 36.0, 0), (2, 8, 36.0, 0), (3, 8, 28.0, 1), (4, 7, 27.0, 1)]
+
+
+def test_standings_score_entries_once(spark, monkeypatch, capsys):
+    scores = spark.createDataFrame([(1, 7, "ann", DAY, 30.0), (2, 7, "bob", DAY, 20.0)],
+                                   "entry_id long, contest_id long, entrant string, game_date date, score double").repartition("entrant")
+    monkeypatch.setattr(jobs, "entry_scores", lambda *_: scores)
+    found = jobs.contest_standings(spark, "")
+    assert ["entrant"] not in shuffles(found, capsys)
+    assert sorted((r.entry_id, r.rank, r.behind) for r in found.collect()) == [(1, 1, 0.0), (2, 2, 10.0)]
