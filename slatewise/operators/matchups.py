@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from slatewise.operators.gamelog import roster_names
+from slatewise.session import ensure_rdd_checkpoint_dir
+
+#: Largest distance of all effects of a season, together, from the exact fit.
+TOLERANCE = 1e-7
 
 
 def opponent_difficulty(log: DataFrame, roster: DataFrame, penalty: float = 1.0) -> DataFrame:
@@ -16,36 +18,50 @@ def opponent_difficulty(log: DataFrame, roster: DataFrame, penalty: float = 1.0)
     ``log`` has the ``matchup`` of each scored game.  Per season a level, a value of each player and an effect
     of each opponent and position are fitted together, with ``penalty`` times the squares of values and effects.
     Rows without points, minutes or opponent drop.  Rows are summed per player, opponent and position first, so
-    a season's fit takes as many rows as its players have opponents, however many games they played.
+    the fit reads as many rows as players have opponents, however many games they played.
     """
     if penalty <= 0:
         raise ValueError("penalty must be above 0")
+    ensure_rdd_checkpoint_dir(log.sparkSession)
     positions = roster_names(roster).select("season", "player_id", F.get(F.split("position", "/"), 0).alias("position"))
     rows = log.where(F.col("dkp").isNotNull() & (F.col("minutes") > 0) & F.col("matchup").rlike(r" (vs\.|@) "))
     rows = rows.withColumn("opponent", F.regexp_extract("matchup", r" (?:vs\.|@) (.*)$", 1)).join(positions, ["season", "player_id"], "left")
-    sums = rows.groupBy("season", "player_id", "opponent", "position").agg(F.count("*").alias("games"), F.sum("dkp").alias("dkp"))
-    return sums.groupBy("season").applyInPandas(
-        lambda season: _effects(season, penalty), "season string, opponent string, position string, games long, allowed double, effect double")
-
-
-def _effects(sums: pd.DataFrame, penalty: float) -> pd.DataFrame:
-    """Solve one season's fit; the players' values are eliminated, so the system has one row per effect and the level."""
-    player = pd.factorize(sums["player_id"])[0]
-    groups = sums.groupby(["opponent", "position"], dropna=False)
-    effect, n, points = groups.ngroup().to_numpy(), sums["games"].to_numpy(float), sums["dkp"].to_numpy(float)
-    games, scored = np.bincount(effect, n), np.bincount(effect, points)
-    of_player = np.zeros((player.max() + 1, len(games) + 1))
-    np.add.at(of_player, (player, effect + 1), n)
-    of_player[:, 0] = np.bincount(player, n)
-    share = of_player / (of_player[:, :1] + penalty)
-    square = np.diag(np.concatenate(([n.sum()], games + penalty)))
-    square[0, 1:] = square[1:, 0] = games
-    right = np.concatenate(([points.sum()], scored))
-    found = np.linalg.solve(square - share.T @ of_player, right - share.T @ np.bincount(player, points))
-    out = groups.size().index.to_frame(index=False)
-    out = out.astype(object).where(out.notna(), None)
-    return out.assign(season=sums["season"].iloc[0], games=games.astype(int), allowed=scored / games, effect=found[1:])[
-        ["season", "opponent", "position", "games", "allowed", "effect"]]
+    met = F.struct("opponent", "position").alias("met")
+    sums = rows.groupBy("season", "player_id", met).agg(F.count("*").alias("n"), F.sum("dkp").alias("points"))
+    player = Window.partitionBy("season", "player_id")
+    sums = sums.withColumns({"_damp": F.sum("n").over(player) + F.lit(float(penalty)), "_points": F.sum("points").over(player)}).checkpoint()
+    return _effects(sums, penalty).select(
+        "season", "met.opponent", "met.position", "games", (F.col("scored") / F.col("games")).alias("allowed"), F.col("x").alias("effect"))
+
+
+def _effects(sums: DataFrame, penalty: float) -> DataFrame:
+    """(season, met, games, scored, x): the effects ``x`` of every season by conjugate gradients.
+
+    The level and the players' values that fit best are a function of the effects, so only these are unknowns.
+    The system's least eigenvalue is at least the penalty, which bounds the error by the residual ``r``.
+    """
+    season = Window.partitionBy("season")
+    share = F.col("n") / F.col("_damp")
+    # What remains of a game's residual once the level and the player's value have taken their part.
+    state = sums.groupBy("season", "met").agg(
+        F.sum("n").alias("games"), F.sum("points").alias("scored"), F.sum(share * penalty).alias("free"),
+        F.sum(F.col("points") - share * F.col("_points")).alias("r"), F.sum(F.col("points") * penalty / F.col("_damp")).alias("_level"))
+    scaled = F.col("r") / (F.col("games") + penalty)
+    state = state.withColumns({"_free": F.sum("free").over(season), "r": F.col("r") - F.col("free") * F.sum("_level").over(season) / F.sum("free").over(season)})
+    state = state.drop("_level").withColumns({"x": F.lit(0.0), "p": scaled, "rz": F.sum(F.col("r") * scaled).over(season)}).checkpoint()
+    while (state.groupBy("season").agg(F.sum(F.col("r") * F.col("r")).alias("rr")).agg(F.max("rr")).first()[0] or 0) > (TOLERANCE * penalty) ** 2:
+        player = F.sum(F.col("n") * F.col("p")).over(Window.partitionBy("season", "player_id"))
+        taken = sums.join(state.select("season", "met", "p"), ["season", "met"]).withColumn("_taken", share * player).groupBy(
+            "season", "met").agg(F.sum("_taken").alias("_taken"))
+        level = F.col("free") * F.sum(F.col("free") * F.col("p")).over(season) / F.col("_free")
+        state = state.join(taken, ["season", "met"]).withColumn("_ap", (F.col("games") + penalty) * F.col("p") - F.col("_taken") - level)
+        # A season that is solved exactly has no direction left and stays as it is.
+        step = F.coalesce(F.try_divide(F.col("rz"), F.sum(F.col("p") * F.col("_ap")).over(season)), F.lit(0.0))
+        state = state.withColumn("_step", step).withColumns({"x": F.col("x") + F.col("_step") * F.col("p"), "r": F.col("r") - F.col("_step") * F.col("_ap")})
+        state = state.withColumn("_rz", F.sum(F.col("r") * scaled).over(season)).withColumn(
+            "p", scaled + F.coalesce(F.try_divide("_rz", "rz"), F.lit(0.0)) * F.col("p"))
+        state = state.withColumn("rz", F.col("_rz")).drop("_taken", "_ap", "_step", "_rz").checkpoint()
+    return state
 
 
 def stints(played: DataFrame) -> DataFrame:
