@@ -122,15 +122,19 @@ def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def prefixes(sets: DataFrame, percent: int) -> DataFrame:
-    """(set_id, n, own, prefix): ``own`` counts shingles no other set has, which match nothing."""
+    """(set_id, n, own, prefix): ``own`` counts shingles no other set has, which match nothing.
+
+    In a prefix the bits above a shingle's hash tell how frequent it is, so that one long both orders and names it.
+    """
     rows = sets.select("set_id", F.explode("shingles").alias("shingle"))
     counts = rows.groupBy("shingle").agg(F.count("*").alias("df")).where("df > 1")
-    shared = rows.join(counts, "shingle").groupBy("set_id").agg(
-        F.array_sort(F.collect_list(F.struct("df", "shingle"))).alias("order")).join(sets.select("set_id", "n"), "set_id")
+    ranked = F.shiftleft(F.floor(F.log2("df") * 256).cast("long"), HASH_BITS).bitwiseOR(F.col("shingle"))
+    shared = rows.join(counts.select("shingle", ranked.alias("ranked")), "shingle").groupBy("set_id").agg(
+        F.array_sort(F.collect_list("ranked")).alias("order")).join(sets.select("set_id", "n"), "set_id")
     own = F.col("n") - F.size("order")
     length = (_spare(F.col("n"), percent) + 1 - own).cast("int")
     return shared.withColumn("own", own).withColumn("length", length).where("length > 0").select(
-        "set_id", "n", "own", F.slice("order.shingle", F.lit(1), F.col("length")).alias("prefix"))
+        "set_id", "n", "own", F.slice("order", F.lit(1), F.col("length")).alias("prefix"))
 
 
 def meeting_points(heads: DataFrame) -> DataFrame:

@@ -2,11 +2,13 @@
 
 import math
 import random
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
 from slatewise.llm import hard_negatives, jaccard_join, minhash_dedup
+from slatewise.llm.text import stored
 
 VECTORS = "id long, label int, vector array<double>, score string"
 
@@ -79,3 +81,16 @@ def test_prefixes_go_only_to_shingles_of_several_components(spark):
     heads = spark.createDataFrame([(1, 10, [5, 6, 7]), (2, 10, [5, 6]), (3, 20, [7, 8])], "group long, component long, prefix array<long>")
     found = jaccard_join.meeting_points(heads).collect()
     assert sorted((r.group, r.shingle, r.prefix) for r in found) == [(1, 7, [5, 6, 7]), (3, 7, [7, 8])]
+
+
+def test_stored_tables_leave_no_shuffle_files(spark):
+    disks = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    files = lambda: {n for n in disks.getAllFiles().mkString("\n").split("\n") if "/shuffle_" in n}
+    counts = spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count()
+    before = files()
+    table = stored(counts)
+    left = time.time() + 20
+    while files() - before and time.time() < left:
+        time.sleep(0.2)
+    assert not files() - before
+    assert table.count() == counts.count() == 7
