@@ -52,6 +52,19 @@ def test_slots_carry_only_ids_to_the_results(spark, capsys):
         (1, 8, 36.0, 0), (2, 8, 36.0, 0), (3, 8, 28.0, 1), (4, 7, 27.0, 1)]
 
 
+def test_scores_shuffle_entries_once(spark, capsys):
+    results = spark.createDataFrame([(DAY, "P1", 1.0)], "game_date date, name string, dk_points double")
+    # An entry without an id is made up; no slot can be told to be its own.
+    unnamed = spark.createDataFrame([(None, 7, "cid", NOW, *[f"P{i} ({i})" for i in range(1, 9)])], ENTRY)
+    found = entries.entry_scores(entered(spark).union(unnamed), directory(spark), results)
+    capsys.readouterr()
+    found.explain()
+    # Both uses read the same rows, so that Spark takes the second from the shuffle of the first.
+    assert not re.search(r"Filter .*isnotnull\(entry_id", capsys.readouterr().out)
+    assert {r.entry_id: (r.score, r.n_unmatched) for r in found.collect()} == {
+        None: (0.0, 8), 1: (1.0, 7), 2: (1.0, 7), 3: (1.0, 7), 4: (0.0, 7)}
+
+
 def test_standings_score_entries_once(spark, monkeypatch, capsys):
     scores = spark.createDataFrame([(1, 7, "ann", DAY, 30.0), (2, 7, "bob", DAY, 20.0)],
                                    "entry_id long, contest_id long, entrant string, game_date date, score double").repartition("entrant")
