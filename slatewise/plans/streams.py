@@ -22,7 +22,7 @@ from slatewise.session import ensure_rdd_checkpoint_dir, job_folder
 from slatewise.sinks import write_daily
 from slatewise.sources.tables import feed_path, read_feed
 from slatewise.streaming.boards import DraftBoard
-from slatewise.streaming.common import feed_stream, read_change_log, start_change_log
+from slatewise.streaming.common import feed_stream, lookup, read_change_log, start_change_log
 from slatewise.streaming.tables import DatedTable, keep
 
 MONEY_LINE_COLUMNS = ("result_id", "game_date", "slate_id", "slate_type", "gpp_avg", "cash_avg", "has_summary")
@@ -124,6 +124,10 @@ def money_line_refresh(spark: SparkSession, base_dir: str, folder: str | None =
 
 
 def entry_stream_exposure(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
-    """Lineup exposure maintained from the contest-entry stream."""
+    """Lineup exposure maintained from the contest-entry stream.
+
+    The log has every entry once, so all that its rows need before they are counted is their contest's game day.
+    """
     entries = logged_feed(spark, base_dir, "contest_entries", folder or job_folder(spark, "entry_stream_exposure"), ["entry_id"], once=True)
-    return en.lineup_exposure(entries, contest_directory(spark, base_dir))
+    days = lookup(contest_directory(spark, base_dir).select("contest_id", "game_date"))
+    return en.exposure_from_entries(entries.join(days, "contest_id"))

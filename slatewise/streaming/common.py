@@ -9,9 +9,17 @@ date, or a roster row or contest that arrives after the rows that need it, gives
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from slatewise.session import ensure_rdd_checkpoint_dir
+
+#: Largest table, in rows of two numbers, that is copied to every executor to look rows up in.
+COPIED_ROWS = 1_000_000
+
 
 def feed_stream(spark: SparkSession, path: str, schema: StructType,
                 max_files_per_trigger: int | None = None) -> DataFrame:
@@ -31,10 +39,10 @@ def start_change_log(feed: DataFrame, folder: str, keys=None, available_now: boo
     batch after it is logged.
     """
     def keep(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.dropDuplicates(keys)
         if once:
-            logged = read_change_log(batch.sparkSession, folder, batch.schema, before=batch_id).select(*keys)
-            rows = rows.join(logged, keys, "left_anti").select(*batch.columns)
+            rows = unlogged(batch, read_change_log(batch.sparkSession, folder, batch.schema, before=batch_id), keys)
+        else:
+            rows = batch.dropDuplicates(keys)
         rows.write.mode("overwrite").parquet(f"{folder}/log/batch={batch_id}")
         if then and not batch.isEmpty():
             then(batch)
@@ -44,6 +52,27 @@ def start_change_log(feed: DataFrame, folder: str, keys=None, available_now: boo
     return writer.start()
 
 
+def lookup(df: DataFrame) -> DataFrame:
+    """A narrow table to look up rows of a wide one in, which needn't be shuffled for it while the narrow one is small."""
+    ensure_rdd_checkpoint_dir(df.sparkSession)
+    kept = df.checkpoint()
+    return kept.hint("broadcast" if kept.count() <= COPIED_ROWS else "shuffle_hash")
+
+
+def unlogged(batch: DataFrame, logged: DataFrame, keys: list[str]) -> DataFrame:
+    """One row for each of the batch's keys that aren't logged.
+
+    Copies are few, so they are found by their keys, and only they are shuffled whole.
+    """
+    found = batch.select(*keys, F.lit(False).alias("_logged")).unionByName(logged.select(*keys, F.lit(True).alias("_logged")))
+    again = lookup(found.groupBy(*[F.col(k).alias(f"_{k}") for k in keys]).agg(
+        F.count_if(~F.col("_logged")).alias("_times"), F.max("_logged").alias("_logged")).where(
+        "_times > 1 or _times = 1 and _logged").drop("_times"))
+    same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
+    copies = batch.join(again.where("not _logged"), same, "left_semi").dropDuplicates(keys)
+    return batch.join(again, same, "left_anti").unionByName(copies)
+
+
 def read_change_log(spark: SparkSession, folder: str, schema: StructType, before: int | None = None) -> DataFrame:
     """All logged rows of a feed, or those of the batches before one; none before its first batch."""
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/log/batch=*")

@@ -3,12 +3,15 @@
 import os
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from slatewise.operators import gamelog as gl
 from slatewise.operators import lobby as lb
 from slatewise.plans import entries
 from slatewise.plans import slates, streams
+from slatewise.streaming import common
+from tests.test_entry_shuffles import shuffles
 from tests.test_streams import base, same, split_by
 
 
@@ -94,3 +97,19 @@ def test_entries_delivered_again_are_kept_once(spark, tmp_path):
     same(entries.lineup_exposure(spark, base()), exposure)
     ids = spark.read.parquet(f"{folder}/contest_entries/log").select("entry_id")
     assert ids.count() == ids.distinct().count()
+
+
+def test_entries_are_shuffled_whole_only_by_entrant(spark, tmp_path, capsys):
+    landing, folder = Landing(tmp_path / "feeds"), str(tmp_path / "kept")
+    landing.land("lobby_snapshots", source("lobby_snapshots"))
+    landing.land("contest_entries", source("contest_entries"))
+    exposure = streams.entry_stream_exposure(spark, landing.root, folder)
+    assert shuffles(exposure, capsys) == [["entrant", "game_date"]]
+
+
+@pytest.mark.parametrize("copied", [0, 100])
+def test_copies_within_and_across_batches_are_logged_once(spark, monkeypatch, copied):
+    monkeypatch.setattr(common, "COPIED_ROWS", copied)
+    rows = lambda *ids: spark.createDataFrame([(i, f"entry {i}") for i in ids], "entry_id long, body string")
+    new = common.unlogged(rows(1, 2, 2, 3, 4, 4, None, None), rows(3, 4, 5), ["entry_id"])
+    assert sorted((r.entry_id or 0, r.body) for r in new.collect()) == [(0, "entry None"), (1, "entry 1"), (2, "entry 2")]
